@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavel.plans import prepare, reports
+from gavel.plans import analytics, listings, prepare, reports
 from gavel.sources.storage import output_path, write_table
-from gavel.sources.tables import sales_table
+from gavel.sources.tables import listings_table, sales_table
 
 
 # ---------------------------------------------------------------- preparation
@@ -108,3 +108,91 @@ def seller_price_rating_all(spark, data_dir):
 def seller_margin_report(spark, data_dir):
     """Whole quartile job: declared-schema read, exact quartile pass, then the margin report."""
     return reports.seller_margin_by_body(sales_table(spark, data_dir))
+
+
+# ---------------------------------------------------------------- further analyses
+
+
+def monthly_sales_by_state(spark, data_dir):
+    return analytics.monthly_sales_by_state(sales_table(spark, data_dir))
+
+
+def depreciation_by_age(spark, data_dir):
+    return analytics.depreciation_by_age(sales_table(spark, data_dir))
+
+
+def vin_resale_history(spark, data_dir):
+    return analytics.vin_resale_history(sales_table(spark, data_dir))
+
+
+def seller_scorecard(spark, data_dir):
+    return analytics.seller_scorecard(sales_table(spark, data_dir))
+
+
+def mileage_band_prices(spark, data_dir):
+    return analytics.mileage_band_prices(sales_table(spark, data_dir))
+
+
+def daily_sales_summary(spark, data_dir):
+    """Daily summary, stored partitioned by sale year."""
+    summary = analytics.daily_sales_summary(sales_table(spark, data_dir))
+    stored = write_table(
+        summary, output_path(spark, "daily_sales_summary"), partition_by=["sale_year"]
+    )
+    return stored.select("sale_date", "sales", "total_price", "avg_price", "avg_ratio")
+
+
+def brand_price_trend_monthly(spark, data_dir):
+    return analytics.brand_price_trend_monthly(sales_table(spark, data_dir))
+
+
+def top_models_by_sale_year(spark, data_dir):
+    return analytics.top_models_by_sale_year(sales_table(spark, data_dir))
+
+
+def sale_hour_profile(spark, data_dir):
+    return analytics.sale_hour_profile(sales_table(spark, data_dir))
+
+
+def color_price_premium(spark, data_dir):
+    return analytics.color_price_premium(sales_table(spark, data_dir))
+
+
+def dedupe_sales_rows(spark, data_dir):
+    """Distinct sales rows, stored as a table."""
+    distinct = analytics.dedupe_sales_rows(sales_table(spark, data_dir))
+    return write_table(distinct, output_path(spark, "distinct_sales"))
+
+
+def sales_quality_profile(spark, data_dir):
+    return analytics.sales_quality_profile(sales_table(spark, data_dir))
+
+
+def flag_below_market_sales(spark, data_dir):
+    """Below-market sales, stored as a table for follow-up."""
+    flagged = analytics.flag_below_market_sales(sales_table(spark, data_dir))
+    return write_table(flagged, output_path(spark, "below_market_flags"))
+
+
+def evaluate_rmse(spark, data_dir):
+    """RMSE of market value as a price estimate."""
+    return analytics.evaluate_rmse(sales_table(spark, data_dir))
+
+
+# ---------------------------------------------------------------- listings
+
+
+def dedupe_lot_listings(spark, data_dir):
+    """One row per lot number, stored as a table."""
+    lots = listings.dedupe_lot_listings(listings_table(spark, data_dir))
+    return write_table(lots, output_path(spark, "listings"))
+
+
+def listing_inventory_summary(spark, data_dir):
+    return listings.listing_inventory_summary(listings_table(spark, data_dir))
+
+
+def comparable_sales_for_listings(spark, data_dir):
+    return listings.comparable_sales_for_listings(
+        listings_table(spark, data_dir), sales_table(spark, data_dir)
+    )
