@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavel.plans import analytics, listings, prepare, reports
+from gavel.plans import analytics, feed, listings, prepare, reports
+from gavel.schema import SALES_COLUMNS
 from gavel.sources.storage import output_path, write_table
-from gavel.sources.tables import listings_table, sales_table
+from gavel.sources.tables import feed_table, listings_table, sales_table
 
 
 # ---------------------------------------------------------------- preparation
@@ -196,3 +197,46 @@ def comparable_sales_for_listings(spark, data_dir):
     return listings.comparable_sales_for_listings(
         listings_table(spark, data_dir), sales_table(spark, data_dir)
     )
+
+
+# ---------------------------------------------------------------- result-file feed
+
+
+def ingest_feed_csv(spark, data_dir):
+    """Valid feed rows, typed; rejected lines are stored in a quarantine table beside them."""
+    base = output_path(spark, "feed_ingest")
+    valid, _ = feed.store_feed_ingest(
+        feed_table(spark, data_dir), f"{base}/sales", f"{base}/quarantine"
+    )
+    return valid
+
+
+def quarantine_feed_lines(spark, data_dir):
+    """Rejected feed lines with their reason, stored as the quarantine table."""
+    base = output_path(spark, "feed_ingest")
+    _, rejected = feed.store_feed_ingest(
+        feed_table(spark, data_dir), f"{base}/sales", f"{base}/quarantine"
+    )
+    return rejected
+
+
+def feed_file_summary(spark, data_dir):
+    return feed.feed_file_summary(feed_table(spark, data_dir))
+
+
+def feed_corrections_log(spark, data_dir):
+    return feed.feed_corrections_log(feed_table(spark, data_dir))
+
+
+def upsert_feed_sales(spark, data_dir):
+    """Store the sales snapshot, merge the valid feed sales into it in place, and return it.
+
+    Rejected feed lines are stored in quarantine by the same ingest pass.
+    """
+    base = output_path(spark, "sales_upsert")
+    write_table(feed.with_provenance(sales_table(spark, data_dir)), f"{base}/sales")
+    valid, _ = feed.store_feed_ingest(
+        feed_table(spark, data_dir), f"{base}/feed_rows", f"{base}/quarantine"
+    )
+    merged = feed.upsert_stored_sales(spark, f"{base}/sales", valid)
+    return merged.select(*SALES_COLUMNS)
