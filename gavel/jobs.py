@@ -7,9 +7,11 @@ the session's shared folder (``spark.checkpoint.dir``) and return the stored tab
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gavel.plans import analytics, feed, listings, prepare, reports
+from gavel.plans import analytics, feed, listings, prepare, pricing, reports
 from gavel.schema import SALES_COLUMNS
 from gavel.sources.storage import output_path, write_table
 from gavel.sources.tables import feed_table, listings_table, sales_table
@@ -240,3 +242,86 @@ def upsert_feed_sales(spark, data_dir):
     )
     merged = feed.upsert_stored_sales(spark, f"{base}/sales", valid)
     return merged.select(*SALES_COLUMNS)
+
+
+# ---------------------------------------------------------------- price model
+
+
+def _shared(spark, name):
+    return output_path(spark, name, fresh=False)
+
+
+def _base_forest(spark, data_dir):
+    """The 50-tree, depth-5 forest of the sales folder, fitted once per session."""
+    return pricing.kept(
+        spark,
+        ("forest", os.path.abspath(data_dir), pricing.ForestSettings()),
+        lambda: pricing.train_price_forest(sales_table(spark, data_dir)),
+        save_under=_shared(spark, "models/price_forest"),
+    )
+
+
+def _tuned_forest(spark, data_dir) -> pricing.TuningResult:
+    """Grid search of the sales folder, run once per session; its refit model is saved."""
+    return pricing.kept(
+        spark,
+        ("tuned", os.path.abspath(data_dir), pricing.DEPTHS, pricing.TREE_COUNTS, pricing.FOLDS),
+        lambda: pricing.cross_validate_grid(sales_table(spark, data_dir)),
+        save_under=_shared(spark, "models/tuned_price_forest"),
+    )
+
+
+def index_categories(spark, data_dir):
+    return pricing.index_categories(sales_table(spark, data_dir))
+
+
+def assemble_features(spark, data_dir):
+    return pricing.assemble_features(sales_table(spark, data_dir))
+
+
+def train_price_forest(spark, data_dir):
+    """Feature importances of the 50-tree forest; the fitted model is kept for scoring."""
+    return pricing.feature_importances(_base_forest(spark, data_dir))
+
+
+def predict_prices(spark, data_dir):
+    """Every sale with the numeric features, scored by the 50-tree forest."""
+    scored = pricing.predict(_base_forest(spark, data_dir), sales_table(spark, data_dir))
+    return scored.select(*pricing.unpack_features(), "sellingprice", "prediction")
+
+
+def cross_validate_grid(spark, data_dir):
+    """Mean held-out RMSE of every grid setting."""
+    return pricing.grid_metrics(_tuned_forest(spark, data_dir))
+
+
+def select_best_model(spark, data_dir):
+    """The best grid setting, its held-out RMSE and the refit model's RMSE on the training rows."""
+    result = _tuned_forest(spark, data_dir)
+    scored = result.model.transform(pricing.training_rows(sales_table(spark, data_dir)))
+    depth, trees, avg = result.best
+    return spark.createDataFrame(
+        [(depth, trees, avg, pricing.rmse_of(scored))],
+        "max_depth int, num_trees int, avg_rmse double, train_rmse double",
+    )
+
+
+def price_model_job(spark, data_dir):
+    """Tune, refit and score every training sale; the grid's RMSEs are stored as a table."""
+    result = _tuned_forest(spark, data_dir)
+    write_table(pricing.grid_metrics(result), output_path(spark, "price_model_grid"))
+    scored = result.model.transform(pricing.training_rows(sales_table(spark, data_dir)))
+    return scored.select(*pricing.NUMERIC, *pricing.CATEGORIES, "sellingprice", "prediction")
+
+
+def score_lot_listings(spark, data_dir):
+    """Listed vehicles priced by the tuned model, stored as a table."""
+    model = _tuned_forest(spark, data_dir).model
+    scored = listings.score_listings(model, listings_table(spark, data_dir))
+    return write_table(scored, output_path(spark, "scored_listings"))
+
+
+def price_residual_outliers(spark, data_dir):
+    """The hundred training sales furthest from the tuned model's prediction."""
+    model = _tuned_forest(spark, data_dir).model
+    return analytics.price_residual_outliers(model, sales_table(spark, data_dir))

@@ -284,3 +284,26 @@ def evaluate_rmse(df: DataFrame, label: str = "sellingprice", estimate: str = "m
     return rows.agg(
         F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(err * err)).alias("rmse")
     )
+
+
+def price_residual_outliers(model, sales: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` training sales whose selling price departs most from ``model``'s prediction.
+
+    Training sales have selling price, year, odometer and condition. The top-``n`` is taken per
+    partition and merged, so no partition is sorted whole.
+    """
+    train = sales.where(
+        F.col("sellingprice").isNotNull() & F.col("year").isNotNull()
+        & F.col("odometer").isNotNull() & F.col("condition").isNotNull()
+    )
+    scored = model.transform(train).withColumn(
+        "residual", F.col("sellingprice") - F.col("prediction")
+    )
+    cols = ["make", "model", "year", "seller", "sellingprice", "mmr", "prediction", "residual"]
+    return (
+        scored.orderBy(
+            F.abs("residual").desc(), *[F.col(c).asc_nulls_last() for c in cols]
+        )
+        .limit(n)
+        .select(*cols)
+    )
