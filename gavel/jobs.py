@@ -11,11 +11,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavel.plans import analytics, feed, listings, prepare, pricing, reports
+from gavel.plans import analytics, approximate, feed, listings, prepare, pricing, reports
 from gavel.schema import SALES_COLUMNS
 from gavel.sources.storage import output_path, write_table
 from gavel.sources.tables import feed_table, listings_table, sales_table
 
+# Name under which the prepared sales snapshot is exposed to ad-hoc SQL.
+SALES_VIEW = "car_prices"
+
 
 # ---------------------------------------------------------------- preparation
 
@@ -325,3 +328,74 @@ def price_residual_outliers(spark, data_dir):
     """The hundred training sales furthest from the tuned model's prediction."""
     model = _tuned_forest(spark, data_dir).model
     return analytics.price_residual_outliers(model, sales_table(spark, data_dir))
+
+
+# ---------------------------------------------------------------- sketch-based reports
+
+
+def approx_price_ratio_quartiles(spark, data_dir):
+    return approximate.approx_price_ratio_quartiles(sales_table(spark, data_dir))
+
+
+def approx_seller_margin_by_body(spark, data_dir):
+    return approximate.approx_seller_margin_by_body(sales_table(spark, data_dir))
+
+
+def approx_distinct_vins_by_make(spark, data_dir):
+    return approximate.approx_distinct_vins_by_make(sales_table(spark, data_dir))
+
+
+def approx_median_price_by_make_year(spark, data_dir):
+    return approximate.approx_median_price_by_make_year(sales_table(spark, data_dir))
+
+
+def approx_seller_ratio_quartiles(spark, data_dir):
+    return approximate.approx_seller_ratio_quartiles(sales_table(spark, data_dir))
+
+
+def approx_top_sellers(spark, data_dir):
+    return approximate.approx_top_sellers(sales_table(spark, data_dir))
+
+
+# ---------------------------------------------------------------- whole runs
+
+
+def adhoc_sql_over_sales(spark, data_dir, view: str = SALES_VIEW):
+    """Register the prepared sales snapshot as the temporary view ``view`` and return it.
+
+    Analysts then run their own SQL, e.g. ``spark.sql("SELECT make, count(*) FROM car_prices
+    GROUP BY make")``; Catalyst plans it over the same Parquet scan, with pushdown and pruning.
+    """
+    prepare.register_prepared_view(sales_table(spark, data_dir), view)
+    return spark.table(view)
+
+
+def all_sales_reports(spark, data_dir):
+    """Read the snapshot, prepare sale dates once, store it, and write the ten reports from it.
+
+    Returns one row per report: its name, row count and stored location.
+    """
+    base = output_path(spark, "sales_reports")
+    prepared = write_table(
+        prepare.prepare_sales(sales_table(spark, data_dir)), f"{base}/prepared",
+        partition_by=["sale_year"],
+    )
+    return reports.write_report_set(spark, prepared, base)
+
+
+def daily_sales_refresh(spark, data_dir):
+    """Nightly chain: ingest the day's result files, merge them into the stored sales table,
+    re-prepare sale dates and rewrite the ten reports over the merged table.
+
+    Returns one row per refreshed report, as ``all_sales_reports`` does.
+    """
+    base = output_path(spark, "daily_refresh")
+    write_table(feed.with_provenance(sales_table(spark, data_dir)), f"{base}/sales")
+    valid, _ = feed.store_feed_ingest(
+        feed_table(spark, data_dir), f"{base}/feed_rows", f"{base}/quarantine"
+    )
+    merged = feed.upsert_stored_sales(spark, f"{base}/sales", valid).select(*SALES_COLUMNS)
+    prepared = write_table(
+        prepare.prepare_sales(merged), f"{base}/prepared", partition_by=["sale_year"]
+    )
+    return reports.write_report_set(spark, prepared, base)

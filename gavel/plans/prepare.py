@@ -22,3 +22,10 @@ def prepare_sales(sales: DataFrame) -> DataFrame:
             "sale_year": F.year(ts),
         }
     )
+
+
+def register_prepared_view(sales: DataFrame, view: str) -> DataFrame:
+    """Prepare ``sales`` and expose it to SQL as the temporary view ``view``."""
+    prepared = prepare_sales(sales)
+    prepared.createOrReplaceTempView(view)
+    return prepared

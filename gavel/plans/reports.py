@@ -463,3 +463,34 @@ def seller_price_rating(sales: DataFrame, more_than: int = MIN_SUPPORT, limit: i
 
 def seller_price_rating_all(sales: DataFrame, more_than: int = MIN_SUPPORT) -> DataFrame:
     return seller_price_groups(sales, more_than)
+
+
+# ---------------------------------------------------------------- the report set
+
+# The ten reports, in the order a reporting run writes them.
+REPORT_SET = (
+    ("top_brands_by_price", top_brands_by_price),
+    ("price_by_body_condition", price_by_body_condition),
+    ("top_states_by_volume", top_states_by_volume),
+    ("sales_below_market", sales_below_market),
+    ("seller_margin_by_body", seller_margin_by_body),
+    ("mispriced_sales", mispriced_sales),
+    ("model_year_price_steps", model_year_price_steps),
+    ("value_change_by_model", value_change_by_model),
+    ("top_brands_by_body", top_brands_by_body),
+    ("seller_price_rating", seller_price_rating),
+)
+
+
+def write_report_set(spark, sales: DataFrame, base: str) -> DataFrame:
+    """Write each of the ten reports over ``sales`` under ``base``/reports and list them.
+
+    One row per report: name, stored row count and location. Each report is its own Spark job
+    over the stored (column-pruned) input; the row counts come from the written files.
+    """
+    rows = []
+    for name, report in REPORT_SET:
+        path = f"{base}/reports/{name}"
+        report(sales).write.mode("overwrite").parquet(path)
+        rows.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(rows, "report string, rows bigint, location string")
