@@ -13,7 +13,7 @@ sixteen fields, its whole-number fields are empty or an optional minus sign and
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions.dates import parse_sale_timestamp
@@ -41,36 +41,86 @@ def clean_line(line="line") -> Column:
 
 
 def split_fields(clean: Column) -> Column:
-    """Array of field texts of a well-formed line, quotes removed, empty fields as NULL."""
-    raw = F.regexp_extract_all(clean, F.lit(_EACH_FIELD), 1)
+    """Array of the raw field texts of a well-formed line, quotes still in place.
+
+    A line without any quote is split on commas directly; only quoted lines pay for the
+    field-by-field regular expression.
+    """
+    return F.when(
+        clean.contains('"'), F.regexp_extract_all(clean, F.lit(_EACH_FIELD), 1)
+    ).otherwise(F.split(clean, ",", -1))
+
+
+def field_value(raw: Column, i: int) -> Column:
+    """Field ``i`` of a raw field array: quotes removed, doubled quotes undone, empty as NULL."""
+    x = F.get(raw, i)
+    body = F.regexp_replace(F.regexp_extract(x, r'^"(.*)"$', 1), '""', '"')
+    value = F.when(x.startswith('"'), body).otherwise(x)
+    return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
-    def unquote(x: Column) -> Column:
-        quoted = x.startswith('"')
-        body = F.regexp_replace(F.regexp_extract(x, r'^"(.*)"$', 1), '""', '"')
-        value = F.when(quoted, body).otherwise(x)
-        return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
-    return F.transform(raw, unquote)
+def is_well_formed(clean: Column) -> Column:
+    """True when every field is either quoted or free of quotes and commas."""
+    return ~clean.contains('"') | clean.rlike(_WELL_FORMED)
 
 
 def classify(line="line") -> Column:
     """Struct of ``kind`` (blank, header, valid, rejected), ``reason`` and ``fields``.
 
-    ``fields`` holds the sixteen field texts of a valid line and is NULL otherwise.
+    ``fields`` holds the sixteen field texts of a valid line and is NULL otherwise. As one
+    expression the split is repeated for every use; ``classify_frame`` stages it so each line
+    is cleaned, split and unquoted once.
+    """
+    clean = clean_line(line)
+    raw = F.when(is_well_formed(clean), split_fields(clean))
+    return _classified(clean, _field_values(raw), _has_sixteen(raw))
+
+
+def classify_frame(df: DataFrame, line: str = "line") -> DataFrame:
+    """``df`` with ``kind``, ``reason`` and ``fields`` of its ``line`` column.
+
+    Two one-row ``inline`` generators produce first the cleaned text and raw field array, then
+    the sixteen unquoted field values. A filter on ``kind`` (every consumer keeps only valid or
+    only rejected lines) cannot be pushed below a generator's output, so each line is cleaned,
+    split and unquoted exactly once and the validity rules read plain array elements; through
+    plain projections Catalyst would inline the whole split into the filter once per use.
     """
+    keep = [F.col(c) for c in df.columns]
     clean = clean_line(line)
-    well_formed = clean.rlike(_WELL_FORMED)
-    fields = split_fields(clean)
-    sixteen = well_formed & (F.size(fields) == len(SALES_COLUMNS))
+    split = F.struct(
+        clean.alias("_clean"),
+        F.when(is_well_formed(clean), split_fields(clean)).alias("_raw"),
+    )
+    staged = df.select(*keep, F.inline(F.array(split)))
+    raw = F.col("_raw")
+    values = F.struct(
+        _field_values(raw).alias("_values"), _has_sixteen(raw).alias("_sixteen")
+    )
+    staged = staged.select(*keep, "_clean", F.inline(F.array(values)))
+    c = _classified(F.col("_clean"), F.col("_values"), F.col("_sixteen"))
+    return staged.select(*keep, c.kind.alias("kind"), c.reason.alias("reason"),
+                         c.fields.alias("fields"))
+
+
+def _has_sixteen(raw: Column) -> Column:
+    return F.coalesce(raw.isNotNull() & (F.size(raw) == len(SALES_COLUMNS)), F.lit(False))
+
+
+def _field_values(raw: Column) -> Column:
+    """The sixteen unquoted field values of a raw field array (NULL beyond its end)."""
+    return F.array(*[field_value(raw, i) for i in range(len(SALES_COLUMNS))])
+
 
+def _classified(clean: Column, values: Column, sixteen: Column) -> Column:
+    """Classification struct of a cleaned line, its field values and the field-count check."""
     numbers_ok = F.lit(True)
     for name in INTEGER_FIELDS:
-        v = F.get(fields, SALES_COLUMNS.index(name))
+        v = F.get(values, SALES_COLUMNS.index(name))
         numbers_ok = numbers_ok & (
             v.isNull() | (v.rlike(_WHOLE_NUMBER) & v.try_cast("int").isNotNull())
         )
     for name in DECIMAL_FIELDS:
-        v = F.get(fields, SALES_COLUMNS.index(name))
+        v = F.get(values, SALES_COLUMNS.index(name))
         numbers_ok = numbers_ok & (v.isNull() | v.rlike(_DECIMAL_NUMBER))
 
     kind = (
@@ -87,7 +137,7 @@ def classify(line="line") -> Column:
     return F.struct(
         kind.alias("kind"),
         reason.alias("reason"),
-        F.when(kind == VALID, fields).alias("fields"),
+        F.when(kind == VALID, values).alias("fields"),
     )
 
 

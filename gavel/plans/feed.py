@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions.feedline import (
-    BLANK, HEADER, REJECTED, VALID, classify, sale_time_ntz, typed_fields,
+    BLANK, HEADER, REJECTED, VALID, classify_frame, sale_time_ntz, typed_fields,
 )
 from gavel.schema import FEED_KEY_COLUMNS, SALES_COLUMNS
 
@@ -24,9 +24,7 @@ PROVENANCE = ["_feed_file", "_line_no", "_received_at"]
 
 def classify_lines(feed: DataFrame) -> DataFrame:
     """Raw lines with ``kind``, ``reason`` and the field array of valid lines."""
-    return feed.withColumn("_c", classify("line")).select(
-        *FEED_KEY_COLUMNS, "line", "_c.kind", "_c.reason", "_c.fields"
-    )
+    return classify_frame(feed.select(*FEED_KEY_COLUMNS, "line"), "line")
 
 
 def valid_sales(classified: DataFrame) -> DataFrame:
