@@ -4,8 +4,9 @@ Spark's exact ``percentile`` aggregate merges every distinct value into one task
 not survive a table of billions of rows. ``exact_quantiles`` instead narrows each wanted rank
 with a bounded-size sketch (``percentile_approx``), counts exactly how many values fall below
 the narrowed interval, and ranks only the values inside it. Each step is a distributed
-aggregation; only a handful of scalars reach the driver, and the final ranking touches at most
-``max_candidates`` values per wanted rank, wherever they sit in the table.
+aggregation; only a handful of scalars reach the driver, and the final ranking orders at most
+``max_candidates`` distinct values per wanted rank, each with its count, wherever they sit in
+the table; a value repeated across much of the table is counted map-side and ranked as one.
 
 The result equals linear interpolation between the two nearest ranks (the definition of
 ``percentile`` and of SQL ``quantile_cont``): with ``n`` values sorted ascending, the quantile
@@ -110,27 +111,42 @@ def exact_quantiles(
                 b.low, b.high, b.below, b.inside = prev
                 settled.add(id(b))
 
-    # Rank the values of each distinct bracket once and keep the wanted positions.
+    # Rank the distinct values of each bracket once, each with its count, and keep the values
+    # whose rank span covers a wanted rank. Counting per value combines map-side, so a value
+    # repeated across much of the table is one row here, never one task's worth of rows.
     groups: dict[tuple, list[_Bracket]] = {}
     for b in brackets:
         groups.setdefault((b.low, b.high), []).append(b)
     picked = None
     for gid, members in enumerate(groups.values()):
-        part = values.where(_in_bracket(members[0])).select(
-            F.lit(gid).alias("_g"),
-            F.col(_VALUE),
-            F.array(*[F.lit(b.rank - b.below + 1) for b in members]).alias("_want"),
-            F.lit(members[0].below).alias("_below"),
+        part = (
+            values.where(_in_bracket(members[0]))
+            .groupBy(_VALUE)
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .select(
+                F.lit(gid).alias("_g"),
+                F.col(_VALUE),
+                "_n",
+                F.array(*[F.lit(b.rank) for b in members]).alias("_want"),
+                F.lit(members[0].below).alias("_below"),
+            )
         )
         picked = part if picked is None else picked.unionByName(part)
-    w = Window.partitionBy("_g").orderBy(F.col(_VALUE))
+    w = Window.partitionBy("_g").orderBy(F.col(_VALUE)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    spans = picked.withColumn("_end", F.col("_below") + F.sum("_n").over(w))
+    spans = spans.withColumn("_start", F.col("_end") - F.col("_n"))
     rows = (
-        picked.withColumn("_pos", F.row_number().over(w))
-        .where(F.array_contains(F.col("_want"), F.col("_pos")))
-        .select((F.col("_pos") - 1 + F.col("_below")).alias("_rank"), _VALUE)
+        spans.where(F.exists("_want", lambda r: (r >= F.col("_start")) & (r < F.col("_end"))))
+        .select("_start", "_end", _VALUE)
         .collect()
     )
-    at_rank = {int(r["_rank"]): r[_VALUE] for r in rows}
+    at_rank = {}
+    for b in brackets:
+        for r in rows:
+            if r["_start"] <= b.rank < r["_end"]:
+                at_rank[b.rank] = r[_VALUE]
 
     out = []
     for p in probs:
