@@ -164,6 +164,14 @@ def color_price_premium(spark, data_dir):
     return analytics.color_price_premium(sales_table(spark, data_dir))
 
 
+def trim_price_spread(spark, data_dir):
+    return analytics.trim_price_spread(sales_table(spark, data_dir))
+
+
+def dealer_mix_by_segment(spark, data_dir):
+    return analytics.dealer_mix_by_segment(sales_table(spark, data_dir))
+
+
 def dedupe_sales_rows(spark, data_dir):
     """Distinct sales rows, stored as a table."""
     distinct = analytics.dedupe_sales_rows(sales_table(spark, data_dir))

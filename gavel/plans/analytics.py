@@ -307,3 +307,57 @@ def price_residual_outliers(model, sales: DataFrame, n: int = 100) -> DataFrame:
         .limit(n)
         .select(*cols)
     )
+
+
+MIN_TRIM_SALES = 5  # a trim needs at least this many priced sales to enter the spread
+
+
+def trim_price_spread(sales: DataFrame, min_sales: int = MIN_TRIM_SALES) -> DataFrame:
+    """Per make, model and model year with two or more established trims: the lowest and
+    highest mean trim price, their spread and the dearest trim (ties: first trim by name).
+
+    Two aggregations: per trim, then per model over the per-trim rows, so the second shuffle
+    carries one row per trim, never sales rows.
+    """
+    rows = sales.where(
+        F.col("sellingprice").isNotNull() & F.col("make").isNotNull()
+        & F.col("model").isNotNull() & F.col("trim").isNotNull()
+    )
+    per_trim = (
+        rows.groupBy("make", "model", "year", "trim")
+        .agg(F.count(F.lit(1)).alias("_n"), F.avg("sellingprice").alias("_p"))
+        .where(F.col("_n") >= min_sales)
+    )
+    per_model = (
+        per_trim.groupBy("make", "model", "year")
+        .agg(
+            F.count(F.lit(1)).alias("trims"),
+            F.min("_p").alias("_low"),
+            F.max("_p").alias("_high"),
+            F.min(F.struct((-F.col("_p")).alias("_neg"), F.col("trim"))).alias("_top"),
+        )
+        .where(F.col("trims") >= 2)
+    )
+    return per_model.select(
+        "make", "model", "year", "trims",
+        round_half_up("_low").alias("low_trim_price"),
+        round_half_up("_high").alias("high_trim_price"),
+        round_half_up(F.col("_high") - F.col("_low")).alias("spread"),
+        F.col("_top.trim").alias("dearest_trim"),
+    )
+
+
+def dealer_mix_by_segment(sales: DataFrame) -> DataFrame:
+    """Each dealer's priced sales and the share of them in the Low, Mid and High market-value
+    segments (the segments of the dealer pricing rating), to 4 places."""
+    from gavel.plans.reports import value_segment
+
+    seg = value_segment()
+    rows = sales.where((F.col("mmr") > 0) & (F.col("sellingprice") > 0))
+    n = F.count(F.lit(1))
+    return rows.groupBy("seller").agg(
+        n.alias("sales"),
+        round_half_up(F.count_if(seg == "Low") / n, 4).alias("low_share"),
+        round_half_up(F.count_if(seg == "Mid") / n, 4).alias("mid_share"),
+        round_half_up(F.count_if(seg == "High") / n, 4).alias("high_share"),
+    )
