@@ -70,11 +70,17 @@ def depreciation_by_age(sales: DataFrame) -> DataFrame:
     )
 
 
-def vin_resale_history(sales: DataFrame) -> DataFrame:
+def vin_resale_history(sales: DataFrame, parts: int | None = None) -> DataFrame:
     """Every sale of a vehicle sold more than once, in time order, with its price change.
 
     Identical rows count once. Only 17-character VINs with a parseable sale time are used, so
     placeholder VINs never form one giant group.
+
+    A vehicle's sales are never gathered into one task. The rows are range-partitioned by
+    (vin, sale order), so a vehicle with very many sales spans several partitions; the sorted
+    rows are checkpointed so partition numbers stay fixed. Each partition numbers its own
+    rows per vehicle, a small per-(partition, vehicle) summary gives each slice its offset
+    and the last price of the slice before it, and the two are joined back.
     """
     rows = (
         sales.select(*SALES_COLUMNS)
@@ -83,20 +89,46 @@ def vin_resale_history(sales: DataFrame) -> DataFrame:
         .withColumn("sale_ts", parse_sale_timestamp("saledate"))
         .where(F.col("sale_ts").isNotNull())
     )
-    by_vin = Window.partitionBy("vin")
-    order = [F.col("sale_ts"), F.col("seller"), F.col("sellingprice").asc_nulls_first()] + [
-        F.col(c).asc_nulls_first() for c in SALES_COLUMNS if c not in ("vin", "seller", "sellingprice")
+    order_cols = ["sale_ts", "seller", "sellingprice"] + [
+        c for c in SALES_COLUMNS if c not in ("vin", "seller", "sellingprice")
     ]
-    w = by_vin.orderBy(*order)
-    return (
-        rows.withColumn("_n", F.count(F.lit(1)).over(by_vin))
-        .where(F.col("_n") >= 2)
-        .withColumn("sale_no", F.row_number().over(w))
-        .withColumn("prev_price", F.lag("sellingprice").over(w))
-        .select(
-            "vin", "sale_ts", "sale_no", "seller", "odometer", "sellingprice", "prev_price",
-            (F.col("sellingprice") - F.col("prev_price")).alias("price_change"),
-        )
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    counts = rows.groupBy("vin").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    resold = rows.join(counts.select("vin"), "vin", "left_semi")
+    spark = sales.sparkSession
+    n_parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sliced = (
+        resold.repartitionByRange(n_parts, F.col("vin"), *order)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    local = Window.partitionBy("_pid", "vin").orderBy(*order)
+    numbered = sliced.withColumn("_rn", F.row_number().over(local)).withColumn(
+        "_lag", F.lag("sellingprice").over(local)
+    )
+    slices = sliced.groupBy("_pid", "vin").agg(
+        F.count(F.lit(1)).alias("_cnt"),
+        # Structs compare field by field with NULL lowest, as the ascending NULLS FIRST order.
+        F.max_by("sellingprice", F.struct(*order_cols)).alias("_last"),
+    )
+    # One row per partition a vehicle spans: offset and carried price from earlier slices.
+    earlier = Window.partitionBy("vin").orderBy("_pid")
+    offsets = slices.select(
+        "_pid", "vin",
+        F.coalesce(
+            F.sum("_cnt").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+        F.lag("_last").over(earlier).alias("_carried"),
+        (F.lag("_pid").over(earlier).isNotNull()).alias("_has_prev"),
+    )
+    joined = numbered.join(offsets, ["_pid", "vin"])
+    prev_price = F.when(F.col("_rn") > 1, F.col("_lag")).when(F.col("_has_prev"), F.col("_carried"))
+    return joined.select(
+        "vin", "sale_ts",
+        (F.col("_offset") + F.col("_rn")).cast("int").alias("sale_no"),
+        "seller", "odometer", "sellingprice",
+        prev_price.alias("prev_price"),
+        (F.col("sellingprice") - prev_price).alias("price_change"),
     )
 
 
