@@ -14,6 +14,7 @@ from gavel.functions.numeric import band, percent_change, price_ratio, round_hal
 from gavel.operators.ranking import top_n_per_group
 from gavel.plans.reports import BELOW_MARKET_GAP, below_market
 from gavel.schema import SALES_COLUMNS
+from gavel.sources.storage import shared_root
 
 # Odometer bands: upper edge (exclusive) and label; the last label takes the rest.
 MILEAGE_BANDS = [
@@ -96,6 +97,7 @@ def vin_resale_history(sales: DataFrame, parts: int | None = None) -> DataFrame:
     counts = rows.groupBy("vin").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
     resold = rows.join(counts.select("vin"), "vin", "left_semi")
     spark = sales.sparkSession
+    shared_root(spark)  # the checkpoint below needs the session's shared folder
     n_parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sliced = (
         resold.repartitionByRange(n_parts, F.col("vin"), *order)
