@@ -19,20 +19,21 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 def shared_root(spark: SparkSession) -> str:
     """The shared output folder of this session.
 
-    Reads ``spark.checkpoint.dir``. When it is unset and the session is local, a new folder is
-    made and set as the checkpoint folder; on a cluster an unset folder is an error, because a
+    Reads ``spark.checkpoint.dir``, else the checkpoint folder that the session has been given.
+    When neither is there and the session is local, a new folder is made and set as the
+    checkpoint folder; on a cluster an unset folder is an error, because a
     machine-local folder would not survive the loss of an executor.
     """
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
+    context = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master or ""
+        master = context.master or ""
         if not master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder for jobs that write tables"
             )
         root = tempfile.mkdtemp(prefix="gavel-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(root)
     return root
 
 
@@ -52,4 +53,4 @@ def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwr
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
