@@ -32,8 +32,10 @@ REPORTED = 20_000
 #: Shingles whose frequency every task knows; all others are taken as rare.
 KNOWN_FREQUENT = 200_000
 #: Matches that a prefix may ask for, and the cost of a comparison in prefix shingles.
-MATCHES = (1, 2, 3, 4, 6, 8, 12, 16)
-COMPARISON_COST = 4.0
+MATCHES = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32)
+COMPARISON_COST = 200.0
+#: Other documents that are expected to have a shingle of unknown frequency.
+UNKNOWN_OTHERS = 0.1
 #: Documents with a shingle up to which their pairs are counted one by one.
 PAIRED = 24
 #: Shingles and documents that are compared in one task.
@@ -101,9 +103,12 @@ def prefix(shingles: np.ndarray, percent: int, known: np.ndarray, counts: np.nda
         frequency = np.where(known[at] == shingles, counts[at], frequency)
     order = np.lexsort((shingles, frequency))
     shared = -(-percent * n // 100)
-    others = np.cumsum(frequency[order] - 1)
-    # At most sum(others) / m documents can have m of the shingles.
-    cost = lambda m: n - shared + m + COMPARISON_COST * others[n - shared + m - 1] / m
+    # At most a share 1 / m of the documents met can have m of the shingles. Shingles of very many
+    # documents join them without counting matches, so asking for more does not make up for these.
+    frequency = frequency[order]
+    few = np.cumsum(np.where(frequency <= PAIRED, np.maximum(frequency - 1, UNKNOWN_OTHERS), 0))
+    many = np.cumsum(np.where(frequency > PAIRED, frequency, 0))
+    cost = lambda m: n - shared + m + COMPARISON_COST * (few[n - shared + m - 1] / m + many[n - shared + m - 1])
     matches = min((m for m in MATCHES if m <= shared), key=cost)
     return shingles[order[: n - shared + matches]], matches
 
