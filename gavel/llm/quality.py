@@ -28,6 +28,8 @@ MAX_REPEATED = 50
 MAX_DISTANCE = 0.21
 JUDGED_WORDS = 60
 
+#: Bits for the place of a passage in its text.
+PLACE_BITS = 28
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 _VOCABULARY = sorted({w for words in COMMON_WORDS.values() for w in words})
@@ -55,16 +57,24 @@ def words_of(text: Column) -> Column:
 
 
 def passages(words: Column) -> Column:
-    """A hash and the place of each three-word passage, equal passages beside each other."""
-    starts = F.sequence(F.lit(0), F.size(words) - 3)
-    each = F.transform(starts, lambda i: F.struct(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i")))
-    return F.sort_array(F.when(F.size(words) > 3, each).otherwise(F.array().cast("array<struct<h:bigint,i:int>>")))
+    """A hash of each three-word passage, in order."""
+    each = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
+    return F.when(F.size(words) > 3, each).otherwise(F.array().cast("array<bigint>"))
 
 
-def repeated_starts(found: Column) -> Column:
-    """The places of passages that are found twice or more, from passages(), in order."""
-    same = lambda x, j: (F.get(found, j + 1)["h"] == x["h"]) | (F.get(found, j - 1)["h"] == x["h"])
-    return F.sort_array(F.transform(F.filter(found, lambda x, j: F.coalesce(same(x, j), F.lit(False))), lambda x: x["i"]))
+def sorted_passages(hashes: Column) -> Column:
+    """The places of all passages with the first bits of their hash above them, equal ones beside each other."""
+    return F.sort_array(F.transform(hashes, lambda h, i: F.shiftleft(F.shiftright(h, PLACE_BITS), PLACE_BITS).bitwiseOR(i.cast("long"))))
+
+
+def repeated_starts(hashes: Column, found: Column) -> Column:
+    """The places of passages that are found twice or more, in order."""
+    place = lambda x: x.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
+    alike = lambda x, y: F.shiftrightunsigned(x.bitwiseXOR(y), PLACE_BITS) == 0
+    near = F.transform(F.filter(found, lambda x, j: alike(x, F.get(found, j + 1)) | alike(x, F.get(found, j - 1))), place)
+    # Few are left, so the whole hashes can be compared.
+    same = lambda x, y: F.get(hashes, x) == F.get(hashes, y)
+    return F.sort_array(_let(near, lambda n: F.filter(n, lambda x, j: same(x, F.get(n, j + 1)) | same(x, F.get(n, j - 1)))))
 
 
 def covered_words(starts: Column) -> Column:
@@ -79,25 +89,34 @@ def repeated_lines(text: Column) -> Column:
     return F.coalesce(_let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))), F.lit(0)).cast("long")
 
 
-def with_histograms(docs: DataFrame, text: str) -> DataFrame:
-    """Adds _words, _chars, _classes (characters by class) and _common (occurrences of each common word)."""
+def with_histograms(docs: DataFrame, text: str, **measures: Column) -> DataFrame:
+    """Adds _n_words, _chars, _classes (characters by class) and _common (occurrences of each common word).
+
+    ``measures`` are further columns made from _words, which is not kept.
+    """
     value = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     # What is left without small letters and white space is short, so the other classes cost little.
     split = _with(docs, _words=words_of(value), _rest=F.regexp_replace(value, r"[\p{Ll}\x20\x09-\x0D]+", ""))
-    found = F.filter("_words", lambda w: w.isin(_VOCABULARY))
-    counted = _with(split, _chars=F.length(F.array_join("_words", "")), _found=found)
     without_any = lambda pattern: F.length("_rest") - F.length(F.regexp_replace("_rest", pattern, ""))
-    special = _with(counted, _special=F.array(without_any(r"\p{Lu}+"), without_any("[0-9]+"), without_any(f"[{SYMBOLS}]+")))
+    counted = _with(
+        split,
+        _n_words=F.size("_words"),
+        _chars=F.length(F.array_join("_words", "")),
+        _found=F.filter("_words", lambda w: w.isin(_VOCABULARY)),
+        _special=F.array(without_any(r"\p{Lu}+"), without_any("[0-9]+"), without_any(f"[{SYMBOLS}]+")),
+        _left=F.length("_rest"),
+        **measures,
+    ).drop("_words", "_rest")
     total = lambda x: F.aggregate(x, F.lit(0), lambda a, b: a + b)
-    classes = F.concat(F.array(F.col("_chars") - F.length("_rest")), "_special", F.array(F.length("_rest") - total("_special")))
+    classes = F.concat(F.array(F.col("_chars") - F.col("_left")), "_special", F.array(F.col("_left") - total("_special")))
     vocabulary = F.array(*[F.lit(w) for w in _VOCABULARY])
     common = F.transform(vocabulary, lambda w: F.size("_found") - F.size(F.array_remove("_found", w)))
-    return _with(special, _classes=classes, _common=common).drop("_rest", "_special", "_found")
+    return counted.withColumns({"_classes": classes, "_common": common}).drop("_special", "_found", "_left")
 
 
 def _histograms(language: str) -> tuple[Column, Column]:
     """Both histograms of a row as shares; that of words has the language's common words and all others."""
-    words = F.transform(F.array(*[F.get("_common", F.lit(_VOCABULARY.index(w))) for w in COMMON_WORDS[language]]), lambda n: n / F.greatest(F.size("_words"), F.lit(1)))
+    words = F.transform(F.array(*[F.get("_common", F.lit(_VOCABULARY.index(w))) for w in COMMON_WORDS[language]]), lambda n: n / F.greatest("_n_words", F.lit(1)))
     others = lambda shares: F.array_append(shares, F.lit(1.0) - F.aggregate(shares, F.lit(0.0), lambda total, x: total + x))
     return F.transform("_classes", lambda n: n / F.greatest("_chars", F.lit(1))), _let(words, others)
 
@@ -106,7 +125,7 @@ def language_references(docs: DataFrame, text: str = "text", language: str = "la
     """The mean histograms of each language over all its documents that are long enough to judge."""
     own = docs.select(F.col(f"`{text}`").alias("text"), F.col(f"`{language}`").alias("lang")).where(F.col("lang").isin(list(COMMON_WORDS)))
     both = F.coalesce(*[F.when(F.col("lang") == name, F.concat(*_histograms(name))) for name in COMMON_WORDS])
-    shares = with_histograms(own, "text").where(F.size("_words") >= JUDGED_WORDS).select("lang", F.posexplode(both).alias("bin", "share"))
+    shares = with_histograms(own, "text").where(F.col("_n_words") >= JUDGED_WORDS).select("lang", F.posexplode(both).alias("bin", "share"))
     found: dict[str, dict[int, float]] = {}
     for row in shares.groupBy("lang", "bin").agg(F.avg("share").alias("share")).collect():  # a row for each bin of each language
         found.setdefault(row.lang, {})[row.bin] = row.share
@@ -143,11 +162,12 @@ def judge_quality(docs: DataFrame, text: str = "text", language: str = "lang") -
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "class_distance", "word_distance", "kept"]
     rest = without(docs, *added)
     value = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    measured = _with(with_histograms(rest, text), _passages=passages(F.col("_words")), n_dup_lines=repeated_lines(value))
-    measured = _with(measured, _starts=repeated_starts(F.col("_passages")))
+    measured = with_histograms(rest.withColumn("n_dup_lines", repeated_lines(value)), text, _hashes=passages(F.col("_words")))
+    measured = _with(measured, _sorted=sorted_passages(F.col("_hashes")))
+    measured = _with(measured, _starts=repeated_starts(F.col("_hashes"), F.col("_sorted"))).drop("_sorted", "_hashes")
     measured = _with(
         measured,
-        n_words=F.size("_words").cast("long"),
+        n_words=F.col("_n_words").cast("long"),
         word_chars=F.col("_chars").cast("long"),
         n_symbols=F.get("_classes", F.lit(3)).cast("long"),
         n_repeat_words=covered_words(F.col("_starts")),
