@@ -22,14 +22,14 @@ FEATURES = 1 << 20
 #: Labelled documents to learn from, at most; chosen by a hash of their id.
 TRAINING_ROWS = 20_000
 #: N-grams that may carry weight, and the least evidence for each (a likelihood ratio, in nats).
-CHOSEN = 20_000
+CHOSEN = 3_000
 EVIDENCE = 6.0
 STEPS = 400
 PENALTY = 1e-4
 
 
 def ngrams(data: bytes) -> np.ndarray:
-    """The distinct hashed n-grams of a text; A-Z count as a-z, white space as one space."""
+    """The hashed n-grams of a text, with repeats; A-Z count as a-z, white space as one space."""
     line = np.frombuffer(b" " + b" ".join(data.lower().split()) + b" ", np.uint8).astype(np.uint32)
     found, value = [], np.zeros(len(line), np.uint32)
     for n in range(1, max(LENGTHS) + 1):
@@ -38,7 +38,13 @@ def ngrams(data: bytes) -> np.ndarray:
         value = value[: len(line) - n + 1] * np.uint32(0x01000193) ^ line[n - 1 :] * np.uint32(0x9E3779B1)
         if n in LENGTHS:
             found.append((value ^ (value >> np.uint32(15))) * np.uint32(0x85EBCA6B) >> np.uint32(12))
-    return np.unique(np.concatenate(found)).astype(np.int64) if found else np.empty(0, np.int64)
+    return np.concatenate(found) if found else np.empty(0, np.uint32)
+
+
+def distinct(data: bytes, known: np.ndarray) -> np.ndarray:
+    """The distinct n-grams of a text for which ``known`` is true."""
+    found = ngrams(data)
+    return np.unique(found[known[found]])
 
 
 def log_count_ratios(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -48,7 +54,7 @@ def log_count_ratios(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         seen = np.zeros((2, FEATURES), np.int32)
         for batch in slices(batches, "text"):
             for data, toxic in zip(utf8(batch.column("text")), batch.column("toxic").to_pylist()):
-                seen[toxic][ngrams(data)] += 1
+                seen[toxic][np.unique(ngrams(data))] += 1
         met = np.flatnonzero(seen.any(axis=0))
         yield pa.record_batch({"feature": pa.array(met, pa.int32()), "clean": pa.array(seen[0, met]), "toxic": pa.array(seen[1, met])})
 
@@ -76,10 +82,12 @@ def log_count_ratios(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def fit(texts: DataFrame) -> tuple[np.ndarray, float]:
     """A weight for each hashed n-gram, and the bias, from rows (text, toxic)."""
     features, ratios = log_count_ratios(texts)
+    known = np.zeros(FEATURES, bool)
+    known[features] = True
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            found = [np.flatnonzero(np.isin(features, ngrams(x), assume_unique=True)) for x in utf8(batch.column("text"))]
+            found = [np.searchsorted(features, distinct(x, known)) for x in utf8(batch.column("text"))]
             yield pa.record_batch({"toxic": batch.column("toxic"), "found": pa.array(found, pa.list_(pa.int32()))})
 
     rows = texts.mapInArrow(find, "toxic int, found array<int>").toArrow()
@@ -90,8 +98,8 @@ def fit(texts: DataFrame) -> tuple[np.ndarray, float]:
         return weights, bias
     found = rows["found"].combine_chunks()
     column = found.flatten().to_numpy()
-    row = np.repeat(np.arange(len(toxic)), found.value_lengths().to_numpy())
-    value = ratios[column]
+    row = np.repeat(np.arange(len(toxic), dtype=np.int32), found.value_lengths().to_numpy())
+    value = ratios[column].astype(np.float32)
     # Adam on the whole sample; it has TRAINING_ROWS rows at most.
     own, mean, square = np.zeros(len(features) + 1), 0.0, 0.0
     own[-1] = bias
@@ -124,8 +132,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, bias = shared.value
+        known = weights != 0
         for batch in slices(batches, text):
-            total = np.array([weights[ngrams(x)].sum(dtype=np.float64) for x in utf8(batch.column(text))]) + bias
+            total = np.array([weights[distinct(x, known)].sum(dtype=np.float64) for x in utf8(batch.column(text))]) + bias
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))], names=schema.names)
 
     return rest.mapInArrow(score, schema)
