@@ -20,7 +20,7 @@ def _col(c) -> Column:
 
 def strip_zone_suffix(saledate) -> Column:
     """The text before the first ``GMT``; the space in front of it stays. NULL stays NULL."""
-    return F.regexp_replace(_col(saledate), "GMT.*", "")
+    return F.regexp_replace(_col(saledate), "(?s)GMT.*", "")
 
 
 def parse_sale_timestamp(saledate) -> Column:

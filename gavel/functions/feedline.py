@@ -54,7 +54,7 @@ def split_fields(clean: Column) -> Column:
 def field_value(raw: Column, i: int) -> Column:
     """Field ``i`` of a raw field array: quotes removed, doubled quotes undone, empty as NULL."""
     x = F.get(raw, i)
-    body = F.regexp_replace(F.regexp_extract(x, r'^"(.*)"$', 1), '""', '"')
+    body = F.regexp_replace(F.regexp_extract(x, r'(?s)^"(.*)"$', 1), '""', '"')
     value = F.when(x.startswith('"'), body).otherwise(x)
     return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 

@@ -1,12 +1,10 @@
-"""Exact and approximate quantiles of one numeric column over a whole table.
+"""Exact quantiles of one numeric column over a whole table.
 
 Spark's exact ``percentile`` aggregate merges every distinct value into one task, which does
-not survive a table of billions of rows. ``exact_quantiles`` instead narrows each wanted rank
-with a bounded-size sketch (``percentile_approx``), counts exactly how many values fall below
-the narrowed interval, and ranks only the values inside it. Each step is a distributed
-aggregation; only a handful of scalars reach the driver, and the final ranking orders at most
-``max_candidates`` distinct values per wanted rank, each with its count, wherever they sit in
-the table; a value repeated across much of the table is counted map-side and ranked as one.
+not survive a table of billions of rows. Here each distinct value is counted once, map-side
+first, and the counts are stored in ranges of values. Summing a range places it in the overall
+order, so a wanted rank is looked up inside its own range alone. The source is read once, and
+only a total for each range and the wanted values reach the driver.
 
 The result equals linear interpolation between the two nearest ranks (the definition of
 ``percentile`` and of SQL ``quantile_cont``): with ``n`` values sorted ascending, the quantile
@@ -16,145 +14,53 @@ at probability ``p`` sits at 0-based position ``p * (n - 1)``.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_VALUE = "_qv"
+from gavel.sources.storage import output_path, write_table
 
 
-@dataclass
-class _Bracket:
-    rank: int  # 0-based rank wanted
-    low: float | None  # candidate interval [low, high]; None means unbounded
-    high: float | None
-    below: int = 0  # values strictly below ``low``
-    inside: int = 0  # values within [low, high]
-
-
-def _in_bracket(b: _Bracket):
-    v = F.col(_VALUE)
-    cond = F.lit(True)
-    if b.low is not None:
-        cond = cond & (v >= F.lit(b.low))
-    if b.high is not None:
-        cond = cond & (v <= F.lit(b.high))
-    return cond
-
-
-def _below(b: _Bracket):
-    return F.lit(False) if b.low is None else (F.col(_VALUE) < F.lit(b.low))
-
-
-def _count_brackets(values: DataFrame, brackets: list[_Bracket]) -> None:
-    aggs = []
-    for i, b in enumerate(brackets):
-        aggs.append(F.count_if(_below(b)).alias(f"b{i}"))
-        aggs.append(F.count_if(_in_bracket(b)).alias(f"i{i}"))
-    row = values.agg(*aggs).first()
-    for i, b in enumerate(brackets):
-        b.below, b.inside = int(row[f"b{i}"]), int(row[f"i{i}"])
-
-
-def _narrow(values: DataFrame, brackets: list[_Bracket], accuracy: int) -> None:
-    """Shrink each bracket around its rank with one sketch pass over the bracket's values."""
-    aggs = []
-    for i, b in enumerate(brackets):
-        rel = (b.rank - b.below + 0.5) / max(b.inside, 1)
-        margin = 3.0 / accuracy
-        probs = [max(0.0, rel - margin), min(1.0, rel + margin)]
-        aggs.append(
-            F.percentile_approx(
-                F.when(_in_bracket(b), F.col(_VALUE)), F.array(*map(F.lit, probs)), accuracy
-            ).alias(f"s{i}")
-        )
-    row = values.agg(*aggs).first()
-    for i, b in enumerate(brackets):
-        lo, hi = row[f"s{i}"]
-        b.low, b.high = float(lo), float(hi)
-
-
-def exact_quantiles(
-    df: DataFrame,
-    value,
-    probs=(0.25, 0.75),
-    *,
-    accuracy: int = 10_000,
-    max_candidates: int = 2_000_000,
-) -> tuple[int, list[float | None]]:
+def exact_quantiles(df: DataFrame, value, probs=(0.25, 0.75)) -> tuple[int, list[float | None]]:
     """Row count and exact quantiles of ``value`` (NULLs ignored) at each probability.
 
     Returns ``(n, [q...])``; every quantile is None when no value is present.
     """
     col = F.col(value) if isinstance(value, str) else value
-    values = df.select(col.cast("double").alias(_VALUE)).where(F.col(_VALUE).isNotNull())
-    n = values.count()
+    values = df.select(col.cast("double").alias("value")).where(F.col("value").isNotNull())
+    ranges = (
+        values.groupBy("value")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .repartitionByRange("value")
+        .withColumn("part", F.spark_partition_id())
+    )
+    counts = write_table(ranges, output_path(df.sparkSession, "value_counts"))
+    totals = (
+        counts.groupBy("part").agg(F.sum("n").alias("n"), F.min("value").alias("low")).orderBy("low").collect()
+    )
+    n = sum(r["n"] for r in totals)
     if n == 0:
         return 0, [None for _ in probs]
 
     ranks = sorted({r for p in probs for r in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))})
-    brackets = [_Bracket(rank=r, low=None, high=None, below=0, inside=n) for r in ranks]
-
-    # Narrow until every bracket is small enough to rank directly. A bracket the sketch
-    # misplaced keeps its previous bounds: still exact, only slower.
-    settled: set[int] = set()
-    for _ in range(8):
-        wide = [b for b in brackets if b.inside > max_candidates and id(b) not in settled]
-        if not wide:
-            break
-        previous = [(b.low, b.high, b.below, b.inside) for b in wide]
-        _narrow(values, wide, accuracy)
-        _count_brackets(values, wide)
-        for b, prev in zip(wide, previous):
-            if not (b.below <= b.rank < b.below + b.inside):
-                b.low, b.high, b.below, b.inside = prev
-                settled.add(id(b))
-
-    # Rank the distinct values of each bracket once, each with its count, and keep the values
-    # whose rank span covers a wanted rank. Counting per value combines map-side, so a value
-    # repeated across much of the table is one row here, never one task's worth of rows.
-    groups: dict[tuple, list[_Bracket]] = {}
-    for b in brackets:
-        groups.setdefault((b.low, b.high), []).append(b)
-    picked = None
-    for gid, members in enumerate(groups.values()):
-        part = (
-            values.where(_in_bracket(members[0]))
-            .groupBy(_VALUE)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .select(
-                F.lit(gid).alias("_g"),
-                F.col(_VALUE),
-                "_n",
-                F.array(*[F.lit(b.rank) for b in members]).alias("_want"),
-                F.lit(members[0].below).alias("_below"),
-            )
-        )
-        picked = part if picked is None else picked.unionByName(part)
-    w = Window.partitionBy("_g").orderBy(F.col(_VALUE)).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    wanted, before = [], 0
+    for r in totals:
+        wanted += [(r["part"], rank, rank - before) for rank in ranks if before <= rank < before + r["n"]]
+        before += r["n"]
+    places = df.sparkSession.createDataFrame(wanted, "part int, rank long, inside long")
+    ordered = Window.partitionBy("part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    spans = counts.where(F.col("part").isin(sorted({p for p, _, _ in wanted}))).withColumn(
+        "end", F.sum("n").over(ordered)
     )
-    spans = picked.withColumn("_end", F.col("_below") + F.sum("_n").over(w))
-    spans = spans.withColumn("_start", F.col("_end") - F.col("_n"))
-    rows = (
-        spans.where(F.exists("_want", lambda r: (r >= F.col("_start")) & (r < F.col("_end"))))
-        .select("_start", "_end", _VALUE)
-        .collect()
+    found = spans.join(F.broadcast(places), "part").where(  # two places for each probability at most
+        (F.col("inside") < F.col("end")) & (F.col("inside") >= F.col("end") - F.col("n"))
     )
-    at_rank = {}
-    for b in brackets:
-        for r in rows:
-            if r["_start"] <= b.rank < r["_end"]:
-                at_rank[b.rank] = r[_VALUE]
+    at_rank = {r["rank"]: r["value"] for r in found.select("rank", "value").collect()}
 
     out = []
     for p in probs:
         pos = p * (n - 1)
-        lo_r, hi_r = math.floor(pos), math.ceil(pos)
-        lo_v, hi_v = at_rank[lo_r], at_rank[hi_r]
-        if lo_r == hi_r or lo_v == hi_v:
-            out.append(lo_v)
-        else:
-            out.append((hi_r - pos) * lo_v + (pos - lo_r) * hi_v)
+        low, high = math.floor(pos), math.ceil(pos)
+        a, b = at_rank[low], at_rank[high]
+        out.append(a if a == b else (high - pos) * a + (pos - low) * b)
     return n, out

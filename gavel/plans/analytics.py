@@ -137,7 +137,7 @@ def vin_resale_history(sales: DataFrame, parts: int | None = None) -> DataFrame:
 def seller_scorecard(sales: DataFrame, gap: int = BELOW_MARKET_GAP) -> DataFrame:
     """One row per dealer: volume, pricing against market, deep-discount share, reach, period."""
     priced = F.col("sellingprice").isNotNull() & (F.col("mmr") > 0)
-    deep = priced & ((F.col("mmr") - F.col("sellingprice")) > gap)
+    deep = priced & ((F.col("mmr").cast("long") - F.col("sellingprice")) > gap)
     rows = _with_sale_time(sales)
     agg = rows.groupBy("seller").agg(
         F.count(F.lit(1)).alias("sales"),

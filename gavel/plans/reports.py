@@ -8,7 +8,7 @@ rows, ``limit=None`` returns all of them, sorted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gavel.functions.dates import sale_year as sale_year_of
@@ -147,8 +147,8 @@ def state_volume_rank_all_years(sales: DataFrame, n: int = 3) -> DataFrame:
 
 def below_market(sales: DataFrame, gap: int = BELOW_MARKET_GAP) -> DataFrame:
     """Sales whose shortfall against market value is strictly above ``gap``."""
-    diff = F.col("mmr") - F.col("sellingprice")
-    return sales.where(diff > gap).withColumn("diff_price", diff)
+    diff = F.col("mmr").cast("long") - F.col("sellingprice")
+    return sales.where(diff > gap).withColumn("diff_price", diff.try_cast("int"))
 
 
 def sales_below_market(sales: DataFrame, gap: int = BELOW_MARKET_GAP, limit: int | None = 10):
@@ -228,7 +228,7 @@ def seller_margin_groups(
     kept = rated if lo is None else rated.where(
         F.col("body").isNotNull() & F.col("ratio").between(F.lit(lo), F.lit(hi))
     )
-    profit = (F.col("sellingprice") - F.col("mmr")).cast("long")
+    profit = F.col("sellingprice").cast("long") - F.col("mmr")
     return (
         kept.select("seller", "body", profit.alias("_profit"))
         .groupBy("seller", "body")
@@ -253,10 +253,11 @@ def seller_margin_by_body(
     band_probs=QUARTILES,
     more_than: int = MIN_SUPPORT,
     limit: int | None = 20,
+    bounds=None,
 ) -> DataFrame:
     """The dealer/body groups with the best mean margin on mid-ratio sales."""
     return top_k(
-        seller_margin_groups(sales, band_probs, more_than),
+        seller_margin_groups(sales, band_probs, more_than, bounds),
         [F.col("profit_avg").desc(), F.col("seller").asc(), F.col("body").asc()],
         limit,
     )
@@ -266,14 +267,19 @@ def seller_margin_by_body_all(sales: DataFrame, band_probs=QUARTILES, more_than=
     return seller_margin_groups(sales, band_probs, more_than)
 
 
-def mispriced_sales(sales: DataFrame, band_probs=QUARTILES, limit: int | None = 20) -> DataFrame:
-    """Largest deviations from market value among rows whose ratio is outside the band."""
-    rated, lo, hi = _ratio_band(sales, band_probs)
+def mispriced_sales(
+    sales: DataFrame, band_probs=QUARTILES, limit: int | None = 20, bounds=None
+) -> DataFrame:
+    """Largest deviations from market value among rows whose ratio is outside the band.
+
+    ``bounds`` replaces the exact quartiles with given (low, high) values.
+    """
+    rated, lo, hi = _ratio_band(sales, band_probs, bounds)
     if lo is not None:
         rated = rated.where((F.col("ratio") < F.lit(lo)) | (F.col("ratio") > F.lit(hi)))
     rows = rated.select(
         "make", "model", "year", "mmr", "sellingprice",
-        (F.col("sellingprice") - F.col("mmr")).alias("deviation"),
+        (F.col("sellingprice").cast("long") - F.col("mmr")).try_cast("int").alias("deviation"),
     )
     return top_k(
         rows,
@@ -357,8 +363,8 @@ def value_change_by_model(sales: DataFrame, more_than: int = MIN_SUPPORT) -> Dat
     ).where(F.col("change").isNotNull())
     return (
         changes.groupBy("year", "model")
-        .agg(F.sum("n").alias("total_sale"), F.avg("change").alias("_ratio"))
-        .select("year", "model", "total_sale", round_half_up("_ratio").alias("ratio"))
+        .agg(F.sum("n").alias("total_sale"), F.avg(F.round(F.col("change") * 100).cast("decimal(20,0)")).alias("_ratio"))
+        .select("year", "model", "total_sale", (F.round("_ratio", 0).cast("double") / 100).alias("ratio"))
         .orderBy(F.col("ratio").desc(), F.col("year").asc(), F.col("model").asc())
     )
 
@@ -486,11 +492,17 @@ def write_report_set(spark, sales: DataFrame, base: str) -> DataFrame:
     """Write each of the ten reports over ``sales`` under ``base``/reports and list them.
 
     One row per report: name, stored row count and location. Each report is its own Spark job
-    over the stored (column-pruned) input; the row counts come from the written files.
+    over the stored (column-pruned) input, and its rows are counted while they are written. The
+    price-ratio quartiles are found once and shared by both reports that need them.
     """
+    n, quartiles = price_ratio_bounds(sales)
+    shared = {"bounds": tuple(quartiles)} if n else {}
     rows = []
     for name, report in REPORT_SET:
         path = f"{base}/reports/{name}"
-        report(sales).write.mode("overwrite").parquet(path)
-        rows.append((name, spark.read.parquet(path).count(), path))
+        counted = Observation()
+        options = shared if report in (seller_margin_by_body, mispriced_sales) else {}
+        written = report(sales, **options).observe(counted, F.count(F.lit(1)).alias("rows"))
+        written.write.mode("overwrite").parquet(path)
+        rows.append((name, counted.get["rows"], path))
     return spark.createDataFrame(rows, "report string, rows bigint, location string")

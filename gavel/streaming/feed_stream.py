@@ -304,7 +304,7 @@ class BelowMarketAlertSink:
         hits = batch.valid.where(
             F.col("mmr").isNotNull()
             & F.col("sellingprice").isNotNull()
-            & ((F.col("mmr") - F.col("sellingprice")) > self.gap)
+            & ((F.col("mmr").cast("long") - F.col("sellingprice")) > self.gap)
         )
         first = F.min(F.struct("received_at", "feed_file", "line_no", "seller")).alias("_f")
         alerts = (
@@ -313,7 +313,7 @@ class BelowMarketAlertSink:
             .select(
                 *ALERT_KEY,
                 F.col("_f.seller").alias("seller"),
-                (F.col("mmr") - F.col("sellingprice")).alias("gap"),
+                (F.col("mmr").cast("long") - F.col("sellingprice")).try_cast("int").alias("gap"),
                 F.col("_f.received_at").alias("first_received"),
                 sale_day().alias(DAY),
             )

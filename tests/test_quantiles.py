@@ -14,13 +14,12 @@ def _brute(values, p):
     return v[lo] + (pos - lo) * (v[hi] - v[lo])
 
 
-@pytest.mark.parametrize("max_candidates", [10, 2_000_000])
-def test_exact_quantiles_with_a_hot_value(spark, max_candidates):
+def test_exact_quantiles_with_a_hot_value(spark):
     # A third of the rows hold one value; the rest spread out, with NULLs mixed in.
     values = [7.5] * 1200 + [float(i % 997) / 3 for i in range(2400)] + [None] * 50
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(8)
     probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0)
-    n, got = exact_quantiles(df, "x", probs, accuracy=100, max_candidates=max_candidates)
+    n, got = exact_quantiles(df, "x", probs)
     assert n == len(values) - 50
     for p, q in zip(probs, got):
         assert q == pytest.approx(_brute(values, p))
