@@ -7,7 +7,6 @@ the session's shared folder (``spark.checkpoint.dir``) and return the stored tab
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -263,22 +262,20 @@ def _shared(spark, name):
 
 
 def _base_forest(spark, data_dir):
-    """The 50-tree, depth-5 forest of the sales folder, fitted once per session."""
-    return pricing.kept(
-        spark,
-        ("forest", os.path.abspath(data_dir), pricing.ForestSettings()),
-        lambda: pricing.train_price_forest(sales_table(spark, data_dir)),
-        save_under=_shared(spark, "models/price_forest"),
-    )
+    """The 50-tree, depth-5 forest of the sales folder."""
+    sales, settings = sales_table(spark, data_dir), pricing.ForestSettings()
+
+    def fit():
+        return pricing.TuningResult([(settings.max_depth, settings.num_trees, None)], (), pricing.train_price_forest(sales, settings))
+
+    return pricing.stored_tuning(sales, _shared(spark, "models/price_forest"), fit).model
 
 
 def _tuned_forest(spark, data_dir) -> pricing.TuningResult:
-    """Grid search of the sales folder, run once per session; its refit model is saved."""
-    return pricing.kept(
-        spark,
-        ("tuned", os.path.abspath(data_dir), pricing.DEPTHS, pricing.TREE_COUNTS, pricing.FOLDS),
-        lambda: pricing.cross_validate_grid(sales_table(spark, data_dir)),
-        save_under=_shared(spark, "models/tuned_price_forest"),
+    """Grid search of the sales folder with its refit model; repeated only when the files change."""
+    sales = sales_table(spark, data_dir)
+    return pricing.stored_tuning(
+        sales, _shared(spark, "models/tuned_price_forest"), lambda: pricing.cross_validate_grid(sales)
     )
 
 
