@@ -1,7 +1,7 @@
 """Runnable jobs: each reads the tables of a data folder and returns its result DataFrame.
 
 Every job takes ``(spark, data_dir)``, where ``data_dir`` holds ``auction_sales.parquet``,
-``sale_feed_lines.parquet`` and ``lot_listings.parquet``. Jobs that store a table write it under
+``sale_feed_lines.parquet``, ``lot_listings.parquet`` and ``lot_outcomes.parquet``. Jobs that store a table write it under
 the session's shared folder (``spark.checkpoint.dir``) and return the stored table.
 """
 
@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gavel.plans import analytics, approximate, feed, listings, prepare, pricing, reports
-from gavel.schema import SALES_COLUMNS
-from gavel.sources.storage import output_path, write_table
-from gavel.sources.tables import feed_table, listings_table, sales_table
+from gavel.sources.sales_csv import read_sales_csv, write_sales_csv
+from gavel.sources.storage import VersionedTable, output_path, source_stamp, write_table
+from gavel.sources.tables import feed_table, listings_table, outcomes_table, sales_table
 
 # Name under which the prepared sales snapshot is exposed to ad-hoc SQL.
 SALES_VIEW = "car_prices"
@@ -31,6 +31,20 @@ def prepare_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*prepared.columns)
 
 
+def load_sales_csv(spark, data_dir):
+    """The sales table exported as CSV files and read back from them."""
+    path = output_path(spark, "sales_csv")
+    write_sales_csv(sales_table(spark, data_dir), path)
+    return read_sales_csv(spark, path)
+
+
+def standardize_sales_names(spark, data_dir):
+    """The sales with one spelling for each name, stored as a table."""
+    base, sales = output_path(spark, "standard_sales"), sales_table(spark, data_dir)
+    spellings = write_table(analytics.name_spellings(sales), f"{base}/spellings")
+    return write_table(analytics.standardize_names(sales, spellings), f"{base}/sales")
+
+
 # ---------------------------------------------------------------- the ten reports
 
 
@@ -163,6 +177,10 @@ def color_price_premium(spark, data_dir):
     return analytics.color_price_premium(sales_table(spark, data_dir))
 
 
+def state_price_index(spark, data_dir):
+    return analytics.state_price_index(sales_table(spark, data_dir))
+
+
 def trim_price_spread(spark, data_dir):
     return analytics.trim_price_spread(sales_table(spark, data_dir))
 
@@ -211,6 +229,10 @@ def comparable_sales_for_listings(spark, data_dir):
     )
 
 
+def lot_sell_through(spark, data_dir):
+    return listings.lot_sell_through(listings_table(spark, data_dir), outcomes_table(spark, data_dir))
+
+
 # ---------------------------------------------------------------- result-file feed
 
 
@@ -240,18 +262,23 @@ def feed_corrections_log(spark, data_dir):
     return feed.feed_corrections_log(feed_table(spark, data_dir))
 
 
+def _merged_sales(spark, data_dir, base):
+    """Ingest the feed into tables under ``base`` and merge it into the stored sales table.
+
+    The stored table belongs to the snapshot's files; it starts from them and is kept between runs.
+    """
+    sales = sales_table(spark, data_dir)
+    valid, _ = feed.store_feed_ingest(feed_table(spark, data_dir), f"{base}/feed_rows", f"{base}/quarantine")
+    table = VersionedTable(spark, f"{_shared(spark, 'merged_sales')}/{source_stamp(sales)}")
+    return feed.upsert_stored_sales(table, sales, valid)
+
+
 def upsert_feed_sales(spark, data_dir):
-    """Store the sales snapshot, merge the valid feed sales into it in place, and return it.
+    """Merge the valid feed sales into the stored sales table in place, and return it.
 
     Rejected feed lines are stored in quarantine by the same ingest pass.
     """
-    base = output_path(spark, "sales_upsert")
-    write_table(feed.with_provenance(sales_table(spark, data_dir)), f"{base}/sales")
-    valid, _ = feed.store_feed_ingest(
-        feed_table(spark, data_dir), f"{base}/feed_rows", f"{base}/quarantine"
-    )
-    merged = feed.upsert_stored_sales(spark, f"{base}/sales", valid)
-    return merged.select(*SALES_COLUMNS)
+    return _merged_sales(spark, data_dir, output_path(spark, "sales_upsert"))
 
 
 # ---------------------------------------------------------------- price model
@@ -335,6 +362,20 @@ def price_residual_outliers(spark, data_dir):
     return analytics.price_residual_outliers(model, sales_table(spark, data_dir))
 
 
+def listing_estimate_backtest(spark, data_dir):
+    """Estimates of listed lots that sold beside their prices; the RMSEs are stored as a table."""
+    base, model = output_path(spark, "estimate_backtest"), _tuned_forest(spark, data_dir).model
+    backtest = listings.listing_estimate_backtest(model, listings_table(spark, data_dir), outcomes_table(spark, data_dir))
+    stored = write_table(backtest, f"{base}/lots")
+    write_table(listings.estimate_errors(stored), f"{base}/errors")
+    return stored
+
+
+def listing_estimate_vs_comparables(spark, data_dir):
+    model = _tuned_forest(spark, data_dir).model
+    return listings.listing_estimate_vs_comparables(model, listings_table(spark, data_dir), sales_table(spark, data_dir))
+
+
 # ---------------------------------------------------------------- sketch-based reports
 
 
@@ -395,11 +436,7 @@ def daily_sales_refresh(spark, data_dir):
     Returns one row per refreshed report, as ``all_sales_reports`` does.
     """
     base = output_path(spark, "daily_refresh")
-    write_table(feed.with_provenance(sales_table(spark, data_dir)), f"{base}/sales")
-    valid, _ = feed.store_feed_ingest(
-        feed_table(spark, data_dir), f"{base}/feed_rows", f"{base}/quarantine"
-    )
-    merged = feed.upsert_stored_sales(spark, f"{base}/sales", valid).select(*SALES_COLUMNS)
+    merged = _merged_sales(spark, data_dir, base)
     prepared = write_table(
         prepare.prepare_sales(merged), f"{base}/prepared", partition_by=["sale_year"]
     )

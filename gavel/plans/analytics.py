@@ -243,7 +243,7 @@ def sale_hour_profile(sales: DataFrame) -> DataFrame:
 def color_price_premium(sales: DataFrame) -> DataFrame:
     """Mean price-to-market ratio per colour and its difference from the overall mean ratio.
 
-    The overall mean is combined from the per-colour sums, so the table is read once.
+    The overall mean is combined from the per-colour sums, as one value beside the plan.
     """
     rows = sales.where(F.col("sellingprice").isNotNull() & (F.col("mmr") > 0)).withColumn(
         "ratio", price_ratio()
@@ -251,8 +251,7 @@ def color_price_premium(sales: DataFrame) -> DataFrame:
     per_color = rows.groupBy("color").agg(
         F.count(F.lit(1)).alias("sales"), F.sum("ratio").alias("_sum")
     )
-    everything = Window.partitionBy()
-    overall = F.sum("_sum").over(everything) / F.sum("sales").over(everything)
+    overall = per_color.agg(F.try_divide(F.sum("_sum"), F.sum("sales"))).scalar()
     avg_ratio = F.col("_sum") / F.col("sales")
     return per_color.select(
         "color", "sales",
@@ -395,3 +394,51 @@ def dealer_mix_by_segment(sales: DataFrame) -> DataFrame:
         round_half_up(F.count_if(seg == "Mid") / n, 4).alias("mid_share"),
         round_half_up(F.count_if(seg == "High") / n, 4).alias("high_share"),
     )
+
+
+def state_price_index(sales: DataFrame) -> DataFrame:
+    """Mean price-to-market ratio per sale month and state, beside that of the whole month.
+
+    The month's mean comes from the sums of its states, so that each sale weighs the same.
+    """
+    rows = _with_sale_time(sales).where(
+        F.col("sale_ts").isNotNull() & F.col("sellingprice").isNotNull() & (F.col("mmr") > 0)
+    )
+    month = F.trunc(F.to_date("sale_ts"), "month").alias("sale_month")
+    per_state = rows.groupBy(month, "state").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum(price_ratio()).alias("_sum")
+    )
+    national = per_state.groupBy("sale_month").agg((F.sum("_sum") / F.sum("sales")).alias("national_ratio"))
+    avg_ratio = F.col("_sum") / F.col("sales")
+    return per_state.join(national, "sale_month").select(
+        "sale_month", "state", "sales", avg_ratio.alias("avg_ratio"), "national_ratio",
+        F.try_divide(avg_ratio, F.col("national_ratio")).alias("price_index"),
+    )
+
+
+# Columns that hold names of things, which people spell in several ways.
+NAME_COLUMNS = ["make", "model", "trim", "body", "transmission", "state", "color", "interior", "seller"]
+
+
+def name_spellings(sales: DataFrame) -> DataFrame:
+    """The values to respell: column_name, value and the usual spelling of the same name.
+
+    Values of a column are one name when they differ only in case and in spaces at either end. The
+    most frequent spelling counts, ties going to the first in code-point order.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in NAME_COLUMNS]))
+    counts = sales.select(cells.alias("cell")).select("cell.*").where("value is not null").groupBy("column_name", "value").count()
+    named = counts.withColumn("name", F.lower(F.trim("value")))
+    usual = named.groupBy("column_name", "name").agg(F.min(F.struct(-F.col("count"), "value"))["value"].alias("spelling"))
+    return named.join(usual, ["column_name", "name"]).where("value != spelling").select("column_name", "value", "spelling")
+
+
+def standardize_names(sales: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The sales with each value in ``spellings`` replaced; all other values stay as they are.
+
+    ``spellings`` should be a stored table: nine joins read it, each the part of one column.
+    """
+    for c in NAME_COLUMNS:
+        new = spellings.where(F.col("column_name") == c).select(F.col("value").alias(c), F.col("spelling").alias("_new"))
+        sales = sales.join(new, c, "left").withColumn(c, F.coalesce("_new", c)).drop("_new")
+    return sales.select(*SALES_COLUMNS)

@@ -8,6 +8,9 @@ identified by (vin, saledate); when the feed re-sends it, the version received l
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from gavel.functions.feedline import (
     BLANK, HEADER, REJECTED, VALID, classify_frame, sale_time_ntz, typed_fields,
 )
 from gavel.schema import FEED_KEY_COLUMNS, SALES_COLUMNS
+from gavel.sources.storage import VersionedTable, write_table
 
 LATE_AFTER_HOURS = 72  # a sale dated more than this before its file arrived is late
 SALE_KEY = ["vin", "saledate"]
@@ -109,19 +113,6 @@ def feed_corrections_log(feed: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(valid: DataFrame) -> DataFrame:
-    """One row per non-NULL (vin, saledate), the one received last; plus every row with a NULL
-    vin or saledate. Keeps feed_file, line_no, received_at and the sixteen columns."""
-    keyed = valid.where(F.col("vin").isNotNull() & F.col("saledate").isNotNull())
-    unkeyed = valid.where(F.col("vin").isNull() | F.col("saledate").isNull())
-    others = [c for c in valid.columns if c not in ("received_at", "feed_file", "line_no")]
-    best = keyed.groupBy(*SALE_KEY).agg(
-        F.max(F.struct(*_arrival_order(), *[F.col(c) for c in others])).alias("_w")
-    )
-    winners = best.select(*[F.col(f"_w.{c}").alias(c) for c in valid.columns])
-    return winners.unionByName(unkeyed)
-
-
 def with_provenance(snapshot: DataFrame) -> DataFrame:
     """Sales snapshot rows with empty provenance, ready to be stored for merging."""
     return snapshot.select(
@@ -138,7 +129,8 @@ def merge_feed_sales(stored: DataFrame, valid: DataFrame) -> DataFrame:
     Feed rows and earlier-merged rows compete per (vin, saledate); the version received last
     wins and replaces every stored row with that key. Rows with a NULL vin or saledate are
     matched by their feed line instead, so merging the same feed twice changes nothing.
-    Snapshot rows without provenance lose only to a feed row with their key.
+    Snapshot rows without provenance lose only to a feed row with their key. Rows that a join can't
+    match, for want of a key or a feed line, stay out of it.
     """
     incoming = valid.select(
         *SALES_COLUMNS,
@@ -156,12 +148,13 @@ def merge_feed_sales(stored: DataFrame, valid: DataFrame) -> DataFrame:
         .select(*[F.col(f"_w.{c}").alias(c) for c in SALES_COLUMNS + PROVENANCE])
     )
     unkeyed_in = incoming.where(~has_key)
-    untouched = (
-        stored.where(F.col("_received_at").isNull() | ~has_key)
-        .join(winners.select(*SALE_KEY), SALE_KEY, "left_anti")
-        .join(unkeyed_in.select("_feed_file", "_line_no"), ["_feed_file", "_line_no"], "left_anti")
+    snapshot = stored.where(F.col("_received_at").isNull())
+    kept = snapshot.where(has_key).join(winners.select(*SALE_KEY), SALE_KEY, "left_anti")
+    kept_unkeyed = stored.where(F.col("_received_at").isNotNull() & ~has_key).join(
+        unkeyed_in.select("_feed_file", "_line_no"), ["_feed_file", "_line_no"], "left_anti"
     )
-    return untouched.unionByName(winners).unionByName(unkeyed_in)
+    parts = [snapshot.where(~has_key), kept_unkeyed, winners, unkeyed_in]
+    return reduce(DataFrame.unionByName, [p.select(*SALES_COLUMNS, *PROVENANCE) for p in parts], kept.select(*SALES_COLUMNS, *PROVENANCE))
 
 
 def store_feed_ingest(feed: DataFrame, valid_path: str, quarantine_path: str):
@@ -170,10 +163,6 @@ def store_feed_ingest(feed: DataFrame, valid_path: str, quarantine_path: str):
     The classified lines are persisted so the two writes share one parse; lost cached blocks
     are recomputed from the feed. Returns the two stored tables.
     """
-    from pyspark import StorageLevel
-
-    from gavel.sources.storage import write_table
-
     classified = classify_lines(feed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid = write_table(valid_sales(classified), valid_path)
@@ -183,16 +172,12 @@ def store_feed_ingest(feed: DataFrame, valid_path: str, quarantine_path: str):
     return valid, rejected
 
 
-def upsert_stored_sales(spark, table_path: str, valid: DataFrame) -> DataFrame:
-    """Merge valid feed rows into the stored sales table at ``table_path``, in place.
+def upsert_stored_sales(table: VersionedTable, snapshot: DataFrame, valid: DataFrame) -> DataFrame:
+    """Merge valid feed rows into the stored sales table and return its sixteen columns.
 
-    The merged result is checkpointed to the session's reliable checkpoint folder before the
-    table files are replaced, so the overwrite never reads the files it is replacing.
+    A table without any version yet starts from the rows of ``snapshot``. Merging the same feed
+    again changes nothing, and a merge that breaks off leaves the table as it was.
     """
-    from gavel.sources.storage import shared_root
-
-    shared_root(spark)
-    stored = spark.read.parquet(table_path)
-    merged = merge_feed_sales(stored, valid).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    stored = table.read()
+    merged = merge_feed_sales(with_provenance(snapshot) if stored is None else stored, valid)
+    return table.replace(merged).select(*SALES_COLUMNS)

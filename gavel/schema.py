@@ -61,3 +61,13 @@ LISTING_SCHEMA = T.StructType(
     ]
     + [T.StructField(c, _SALES_TYPES[c], True) for c in LISTING_COLUMNS[2:]]
 )
+
+# One row for each time that a listed lot was offered at auction.
+OUTCOME_SCHEMA = T.StructType([
+    T.StructField("offer_id", T.LongType(), True),
+    T.StructField("lot_id", T.LongType(), True),
+    T.StructField("offered_at", T.TimestampNTZType(), True),
+    T.StructField("outcome", T.StringType(), True),
+    T.StructField("high_bid", T.IntegerType(), True),
+    T.StructField("sellingprice", T.IntegerType(), True),
+])

@@ -11,7 +11,9 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -54,3 +56,44 @@ def write_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwr
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def source_stamp(df: DataFrame) -> str:
+    """Changes with the names, sizes or times of the files that the rows come from."""
+    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    found = files.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*files.columns)).alias("h")).first()
+    return f"{found['n']}-{(found['h'] or 0) & (1 << 64) - 1:016x}"
+
+
+class VersionedTable:
+    """A stored table that is replaced as a whole, and never half.
+
+    Each version has a folder of its own. A one-row entry in the folder ``versions`` names it, and
+    is written when the version is complete: a write that breaks off leaves the last version in
+    place. Old versions stay until their folder is removed by whoever keeps the storage.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def _latest(self):
+        try:
+            entries = self.spark.read.schema("version long, folder string").parquet(f"{self.path}/versions")
+            return entries.orderBy(F.desc("version"), "folder").first()
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def read(self) -> DataFrame | None:
+        """The latest complete version, or None before the first one."""
+        latest = self._latest()
+        return self.spark.read.parquet(f"{self.path}/{latest['folder']}") if latest else None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Store ``df``, which may read the present version, as the next one and return it."""
+        latest, folder = self._latest(), uuid.uuid4().hex
+        stored = write_table(df, f"{self.path}/{folder}")
+        entry = [(latest["version"] + 1 if latest else 1, folder)]
+        self.spark.createDataFrame(entry, "version long, folder string").coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
+        return stored

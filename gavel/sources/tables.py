@@ -1,7 +1,7 @@
-"""Readers for the sales snapshot, the raw feed lines and the listings export.
+"""Readers for the sales snapshot, the raw feed lines, the listings export and auction outcomes.
 
-All readers apply a declared schema. Parquet is the normal storage; CSV exports of the sales
-snapshot are read with the same schema, never with type inference, so a scan costs one pass.
+All readers apply a declared schema. Parquet is the normal storage; ``sales_csv`` reads CSV exports
+of the sales snapshot.
 """
 
 from __future__ import annotations
@@ -10,11 +10,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavel.schema import FEED_LINE_SCHEMA, LISTING_SCHEMA, SALES_SCHEMA
+from gavel.schema import FEED_LINE_SCHEMA, LISTING_SCHEMA, OUTCOME_SCHEMA, SALES_SCHEMA
 
 SALES_TABLE = "auction_sales"
 FEED_TABLE = "sale_feed_lines"
 LISTINGS_TABLE = "lot_listings"
+OUTCOMES_TABLE = "lot_outcomes"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,20 +23,8 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_sales(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read the sales snapshot with the declared sales schema.
-
-    ``fmt="csv"`` reads a CSV export with a header line; columns are taken by position
-    in the declared order and types are never inferred.
-    """
-    if fmt == "csv":
-        return (
-            spark.read.schema(SALES_SCHEMA)
-            .option("header", True)
-            .option("mode", "PERMISSIVE")
-            .option("multiLine", False)
-            .csv(path)
-        )
+def read_sales(spark: SparkSession, path: str) -> DataFrame:
+    """The sales snapshot."""
     return spark.read.schema(SALES_SCHEMA).parquet(path)
 
 
@@ -59,3 +48,8 @@ def feed_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listings_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_listings(spark, table_path(data_dir, LISTINGS_TABLE))
+
+
+def outcomes_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Auction offers of listed lots and how each ended."""
+    return spark.read.schema(OUTCOME_SCHEMA).parquet(table_path(data_dir, OUTCOMES_TABLE))

@@ -5,7 +5,7 @@ import os
 
 import duckdb
 
-TABLES = ["auction_sales", "sale_feed_lines", "lot_listings"]
+TABLES = ["auction_sales", "sale_feed_lines", "lot_listings", "lot_outcomes"]
 
 
 def duck(data_dir: str):
