@@ -64,18 +64,6 @@ def is_well_formed(clean: Column) -> Column:
     return ~clean.contains('"') | clean.rlike(_WELL_FORMED)
 
 
-def classify(line="line") -> Column:
-    """Struct of ``kind`` (blank, header, valid, rejected), ``reason`` and ``fields``.
-
-    ``fields`` holds the sixteen field texts of a valid line and is NULL otherwise. As one
-    expression the split is repeated for every use; ``classify_frame`` stages it so each line
-    is cleaned, split and unquoted once.
-    """
-    clean = clean_line(line)
-    raw = F.when(is_well_formed(clean), split_fields(clean))
-    return _classified(clean, _field_values(raw), _has_sixteen(raw))
-
-
 def classify_frame(df: DataFrame, line: str = "line") -> DataFrame:
     """``df`` with ``kind``, ``reason`` and ``fields`` of its ``line`` column.
 

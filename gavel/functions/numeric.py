@@ -31,8 +31,3 @@ def band(value, rules, default) -> Column:
     for predicate, label in rules:
         expr = F.when(predicate, label) if expr is None else expr.when(predicate, label)
     return expr.otherwise(default) if expr is not None else F.lit(default)
-
-
-def null_as(x, default) -> Column:
-    """Replace NULL with a default value."""
-    return F.coalesce(_col(x), F.lit(default))

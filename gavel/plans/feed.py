@@ -49,10 +49,6 @@ def ingest_feed(feed: DataFrame) -> DataFrame:
     return valid_sales(classify_lines(feed))
 
 
-def quarantine_feed(feed: DataFrame) -> DataFrame:
-    return quarantined_lines(classify_lines(feed))
-
-
 def is_late(sale_time: Column, received_at: Column, hours: int = LATE_AFTER_HOURS) -> Column:
     """True when the sale time is more than ``hours`` before arrival."""
     return sale_time < received_at - F.make_dt_interval(F.lit(0), F.lit(hours))
