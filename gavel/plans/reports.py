@@ -28,7 +28,6 @@ RATING_VERY_CHEAP_BELOW = 0.75
 RATING_CHEAP_BELOW = 0.95
 RATING_NORMAL_BELOW = 1.05
 RATING_EXPENSIVE_UP_TO = 1.25  # inclusive
-RATING_FALLBACK = "Không xác định"  # "undetermined"; unreachable with positive prices
 
 
 # ---------------------------------------------------------------- brand price rank
@@ -429,9 +428,8 @@ def seller_review(ratio):
             (r < RATING_CHEAP_BELOW, "Cheap"),
             (r < RATING_NORMAL_BELOW, "Normal"),
             (r <= RATING_EXPENSIVE_UP_TO, "Expensive"),
-            (r > RATING_EXPENSIVE_UP_TO, "Very expensive"),
         ],
-        RATING_FALLBACK,
+        "Very expensive",
     )
 
 
