@@ -15,6 +15,7 @@ whole in blocks of bounded size. No pair is lost, and pairs within a group are n
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -180,21 +181,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, do
     copy_links = with_words.select("same", "doc").join(copies, "same").where("doc != first").select(F.col("doc").alias("a"), F.col("first").alias("b"))
 
     sets = with_words.join(copies.select(F.col("same").alias("same"), F.col("first").alias("doc")), ["same", "doc"], "left_semi")
-    heads = sets.select("doc", "matches", F.explode("prefix").alias("shingle"))
-    several = heads.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc").alias("low")).where("n > 1")
+    heads = sets.select("doc", "n_shingles", "matches", F.explode("prefix").alias("shingle"))
+    several = heads.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     met = write_table(heads.join(several, "shingle"), f"{path}/met")
-    hubs = met.where(F.col("n") > PAIRED).where("doc != low").select(F.col("doc").alias("a"), F.col("low").alias("b"))
-    few = met.where(F.col("n") <= PAIRED).select("shingle", "doc", "matches")
-    pairs = (
-        few.alias("x")
-        .join(few.alias("y"), "shingle")
-        .where("x.doc > y.doc")
-        .groupBy(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
-        .agg(F.count("*").alias("n"), F.min(F.least("x.matches", "y.matches")).alias("matches"))
-        .where("n >= matches")
-        .select("a", "b")
-    )
-    clusters = connected_components(hubs.unionByName(pairs))
+    clusters = connected_components(_through_frequent(met, percent).unionByName(_through_rare(met, percent)))
     links = _links_within(own, clusters, signed, words, percent, f"{path}/links")
     groups = connected_components(links.unionByName(copy_links))
     return (
@@ -204,6 +194,44 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, do
     )
 
 
+def _in_frequent(met: DataFrame) -> DataFrame:
+    """How many frequent shingles the prefix of a document has: columns doc and frequent."""
+    return met.where(F.col("n") > PAIRED).groupBy("doc").agg(F.count("*").alias("frequent"))
+
+
+def _through_frequent(met: DataFrame, percent: int) -> DataFrame:
+    """Candidates that may have all their matches in frequent shingles, as stars: columns a and b.
+
+    Documents meet by shingle and size. Only those whose frequent shingles could be all the matches
+    that somebody in their group asks for take part; a passage that many texts quote isn't enough.
+    """
+    # Sizes of linked documents lie in one band or in two neighbouring ones.
+    band = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 1e-6))
+    here = met.where(F.col("n") > PAIRED).join(_in_frequent(met), "doc")
+    here = here.select("doc", "matches", "frequent", "shingle", F.explode(F.array(band, band + 1)).alias("band"))
+    group = here.where("frequent >= matches").groupBy("shingle", "band").agg(F.min("matches").alias("least"))
+    able = here.join(group, ["shingle", "band"]).where("frequent >= least").select("shingle", "band", "doc")
+    low = able.groupBy("shingle", "band").agg(F.min("doc").alias("low"))
+    return able.join(low, ["shingle", "band"]).where("doc != low").select(F.col("doc").alias("a"), F.col("low").alias("b")).distinct()
+
+
+def _through_rare(met: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share so many rare shingles that frequent ones could make up the rest: columns a and b."""
+    rare = met.where(F.col("n") <= PAIRED).join(_in_frequent(met), "doc", "left").select("shingle", "doc", "n_shingles", "matches", F.coalesce("frequent", F.lit(0)).alias("frequent"))
+    least = lambda name: F.min(F.least(f"x.{name}", f"y.{name}")).alias(name)
+    return (
+        rare.alias("x")
+        .join(rare.alias("y"), "shingle")
+        .where("x.doc > y.doc")
+        .where(100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
+        .groupBy(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
+        .agg(F.count("*").alias("n"), least("matches"), least("frequent"))
+        # With enough frequent shingles for all matches, the pair meets there unless it shares none of them.
+        .where("n >= if(frequent < matches, matches - frequent, matches)")
+        .select("a", "b")
+    )
+
+
 def _links_within(own: DataFrame, clusters: DataFrame, signed: DataFrame, words: int, percent: int, path: str) -> DataFrame:
     """Links that hold each group of a cluster together: columns a and b.
 

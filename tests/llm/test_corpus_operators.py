@@ -71,6 +71,7 @@ def test_components(spark):
 @pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
 def test_near_duplicates_match_brute_force(spark, words, percent, monkeypatch):
     monkeypatch.setattr("gavel.llm.near_duplicates.BLOCK_DOCS", 40)
+    monkeypatch.setattr("gavel.llm.near_duplicates.PAIRED", 4)  # so that many shingles count as frequent
     rows, chance = [], random.Random(5)
     shared = prose(999, 30)
     for group in range(12):
