@@ -39,6 +39,9 @@ COMPARISON_COST = 200.0
 UNKNOWN_OTHERS = 0.1
 #: Documents with a shingle up to which their pairs are counted one by one.
 PAIRED = 24
+#: Documents with equal sets from which their rows are spread, and the parts they are spread over.
+MANY_COPIES = 1_000
+DEALS = 64
 #: Shingles and documents that are compared in one task.
 BLOCK_SHINGLES = 1_000_000
 BLOCK_DOCS = 3_000
@@ -177,8 +180,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, do
     signed = write_table(signed, f"{path}/signed")
 
     with_words = signed.where("n_shingles > 0 and doc is not null")
-    copies = with_words.groupBy("same").agg(F.min("doc").alias("first"))
-    copy_links = with_words.select("same", "doc").join(copies, "same").where("doc != first").select(F.col("doc").alias("a"), F.col("first").alias("b"))
+    copies = with_words.groupBy("same").agg(F.min("doc").alias("first"), F.count("*").alias("n"))
+    copy_links = _links_of_copies(with_words.select("same", "doc"), copies.where("n > 1"))
 
     sets = with_words.join(copies.select(F.col("same").alias("same"), F.col("first").alias("doc")), ["same", "doc"], "left_semi")
     heads = sets.select("doc", "n_shingles", "matches", F.explode("prefix").alias("shingle"))
@@ -194,6 +197,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, do
     )
 
 
+def _links_of_copies(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """Links from each repeated set to the first document that has it: columns a and b.
+
+    A set of very many documents is spread over DEALS parts, so that no task gets all of them.
+    """
+    dealt = docs.withColumn("deal", F.pmod(F.xxhash64("doc"), F.lit(DEALS)))
+    often = copies.where(F.col("n") > MANY_COPIES).select("same", "first", F.explode(F.sequence(F.lit(0), F.lit(DEALS - 1))).alias("deal"))
+    found = dealt.join(often, ["same", "deal"], "left")
+    others = found.where("first is null").select("same", "doc").join(copies.where(F.col("n") <= MANY_COPIES).select("same", "first"), "same")
+    both = found.where("first is not null").select("doc", "first").unionByName(others.select("doc", "first"))
+    return both.where("doc != first").select(F.col("doc").alias("a"), F.col("first").alias("b"))
+
+
 def _in_frequent(met: DataFrame) -> DataFrame:
     """How many frequent shingles the prefix of a document has: columns doc and frequent."""
     return met.where(F.col("n") > PAIRED).groupBy("doc").agg(F.count("*").alias("frequent"))

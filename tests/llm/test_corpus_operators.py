@@ -72,6 +72,7 @@ def test_components(spark):
 def test_near_duplicates_match_brute_force(spark, words, percent, monkeypatch):
     monkeypatch.setattr("gavel.llm.near_duplicates.BLOCK_DOCS", 40)
     monkeypatch.setattr("gavel.llm.near_duplicates.PAIRED", 4)  # so that many shingles count as frequent
+    monkeypatch.setattr("gavel.llm.near_duplicates.MANY_COPIES", 10)
     rows, chance = [], random.Random(5)
     shared = prose(999, 30)
     for group in range(12):
