@@ -1,7 +1,8 @@
 """Find the licence of every file: by its own header, or by the nearest folder that has one.
 
 Every stretch of a text is compared with the licence templates by the cosine of their TF-IDF
-vectors, so a header is found wherever it stands. A file that is a licence and little else is a licence file.
+vectors, so a header is found wherever it stands. A licence has several templates: short notices, its
+standard header and its full text. A file that is a licence and little else is a licence file.
 It covers its folder and all folders below, down to the next licence file.
 """
 
@@ -9,28 +10,56 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from importlib.resources import files as package_files
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from gavel.llm.texts import slices, utf8, without
 from gavel.sources.storage import output_path, write_table
 
-#: Short forms of common licence notices, as headers have them.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "proprietary": "All rights reserved",
+#: Short notices and standard headers of common licences.
+NOTICES = {
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. "
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 "
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS, "
+        "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. "
+        "See the License for the specific language governing permissions and limitations under the License.",
+    ],
+    "GPL-3.0": [
+        "licensed under the GNU General Public License, version 3",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "CC-BY-NC-4.0": [
+        "Licensed under CC BY-NC 4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    ],
+    "MIT": [
+        "Released under the MIT License",
+        "Licensed under the MIT License",
+        "Distributed under the MIT License",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+    ],
+    "BSD": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "Use of this source code is governed by a BSD-style license",
+    ],
+    "proprietary": ["All rights reserved"],
 }
+#: Words that tell a licence from others of much the same text; a stretch must have those of its template.
+TELLING = {"Apache-2.0": ["2.0"], "GPL-3.0": ["3", "affero"], "CC-BY-NC-4.0": ["4.0"], "MIT": ["mit"]}
+#: Licences whose full text is in the folder license_texts.
+FULL_TEXTS = ["Apache-2.0", "GPL-3.0", "MIT", "BSD"]
 #: Least cosine of a stretch of text and a template.
 SIMILAR = 0.85
-#: Share of a text's words in the notice from which the text is a licence file, and names that are one.
+#: Share of a text's words in the template from which the text is a licence file, and names that are one.
 MOSTLY = 0.5
 FILE_NAMES = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 
@@ -41,6 +70,29 @@ def _words(text: bytes) -> list[bytes]:
     return _WORD.findall(text.lower())
 
 
+def common_templates() -> dict[str, list[str]]:
+    """The notices and full texts of common licences."""
+    folder = package_files("gavel.llm").joinpath("license_texts")
+    full = {name: [folder.joinpath(f"{name}.txt").read_text("utf-8")] for name in FULL_TEXTS}
+    return {name: notices + full.get(name, []) for name, notices in NOTICES.items()}
+
+
+def stretch_norms(words: list[bytes], weights: np.ndarray, n: int) -> np.ndarray:
+    """The length of the TF-IDF vector of each stretch of n words."""
+    numbers: dict[bytes, int] = {}
+    size = len(words)
+    key = np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int64) * (size + 1)
+    place = np.arange(size)
+    order = np.sort(key + place)
+    rank = np.searchsorted(order, key + place)
+    # A word that comes in or goes out as the c-th of its kind changes the square by (2c - 1) weights squared.
+    earlier = rank - np.searchsorted(order, key + np.maximum(place - n + 1, 0))
+    later = np.searchsorted(order, key + np.minimum(place + n, size)) - rank - 1
+    come = np.concatenate([[0], np.cumsum((2 * earlier + 1) * weights**2)])
+    gone = np.concatenate([[0], np.cumsum((2 * later + 1) * weights**2)])
+    return np.sqrt(np.maximum(come[n:] - gone[: size - n + 1], 1e-12))
+
+
 def document_frequencies(files: DataFrame, text: str, words: list[bytes]) -> tuple[dict[bytes, int], int]:
     """In how many texts each word of the templates occurs, and the number of texts."""
 
@@ -61,38 +113,48 @@ def document_frequencies(files: DataFrame, text: str, words: list[bytes]) -> tup
 class Templates:
     """TF-IDF vectors of the templates, to compare with every stretch of a text as long as one."""
 
-    def __init__(self, templates: dict[str, str], frequencies: dict[bytes, int], texts: int):
+    def __init__(self, templates: Mapping[str, Sequence[str]], frequencies: dict[bytes, int], texts: int):
         self.weight = {w: math.log((texts + 1) / (n + 1)) + 1 for w, n in frequencies.items()}
         self.other = math.log(texts + 1) + 1  # a word that no template has
         self.vectors = []
-        for name, text in templates.items():
+        for name, text in ((name, text) for name, forms in templates.items() for text in forms):
             words = _words(text.encode())
-            vector = {w: words.count(w) * self.weight[w] for w in words}
-            self.vectors.append((name, len(words), vector, math.sqrt(sum(x * x for x in vector.values()))))
+            vector = {w: n * self.weight[w] for w, n in Counter(words).items()}
+            telling = {w.encode() for w in TELLING.get(name, [])}.intersection(words)
+            self.vectors.append((name, len(words), vector, math.sqrt(sum(x * x for x in vector.values())), telling))
 
-    def best(self, text: bytes) -> tuple[str | None, float, int]:
-        """The most similar template, its cosine and the number of words of the text."""
+    def best(self, text: bytes) -> tuple[str | None, float, bool]:
+        """The licence of the most similar template, its cosine, and whether the text is that licence and little else."""
         words = _words(text)
         name, most = None, 0.0
-        weights = np.array([self.weight.get(w, self.other) for w in words])
-        squares = np.concatenate([[0], np.cumsum(weights**2)])
+        longest: dict[str, int] = {}  # the words of each licence's longest template that is similar
         present = set(words)
-        for template, length, vector, norm in self.vectors:
-            if sum(x * x for w, x in vector.items() if w in present) < (SIMILAR * norm) ** 2:
+        weights = None
+        for template, length, vector, norm, telling in self.vectors:
+            if not telling <= present or sum(x * x for w, x in vector.items() if w in present) < (SIMILAR * norm) ** 2:
                 continue  # no stretch can be similar
+            if weights is None:
+                weights = np.array([self.weight.get(w, self.other) for w in words])
             dots = np.concatenate([[0], np.cumsum(weights * np.array([vector.get(w, 0.0) for w in words]))])
             n = min(length, len(words))
-            cosine = (dots[n:] - dots[:-n]) / (np.sqrt(squares[n:] - squares[:-n]) * norm)
-            if cosine.max() > most + 1e-12:
-                name, most = template, float(min(cosine.max(), 1.0))
-        return (name, most, len(words)) if most >= SIMILAR else (None, most, len(words))
-
-
-def scan_licenses(files: DataFrame, templates: dict[str, str] = TEMPLATES, path: str = "path", text: str = "text") -> DataFrame:
+            cosines = (dots[n:] - dots[:-n]) / (stretch_norms(words, weights, n) * norm)
+            for w in telling:
+                times = np.concatenate([[0], np.cumsum([x == w for x in words])])
+                cosines[times[n:] == times[:-n]] = 0
+            cosine = float(cosines.max())
+            if cosine >= SIMILAR:
+                longest[template] = max(length, longest.get(template, 0))
+            if cosine > most + 1e-12:
+                name, most = template, min(cosine, 1.0)
+        return (name, most, longest[name] >= MOSTLY * len(words)) if most >= SIMILAR else (None, most, False)
+
+
+def scan_licenses(files: DataFrame, templates: Mapping[str, Sequence[str]] | None = None, path: str = "path", text: str = "text") -> DataFrame:
     """Adds own_license, similarity, license and license_folder to every row.
 
-    own_license is the template that a part of the text resembles most, if enough, and similarity
-    its cosine; of equal ones the first template counts. license is own_license or, without one,
+    ``templates`` has the texts by which each licence is known, by default common_templates().
+    own_license is the licence whose template a part of the text resembles most, if enough, and
+    similarity its cosine; of equal ones the first template counts. license is own_license or, without one,
     that of the nearest folder above the file with a licence file; license_folder names that folder. If a
     folder has several licence files, the name that sorts first counts.
 
@@ -101,23 +163,22 @@ def scan_licenses(files: DataFrame, templates: dict[str, str] = TEMPLATES, path:
     returned. An empty table gives an empty table.
     """
     spark = files.sparkSession
-    words = sorted({w for t in templates.values() for w in _words(t.encode())})
+    templates = common_templates() if templates is None else templates
+    words = sorted({w for forms in templates.values() for t in forms for w in _words(t.encode())})
     shared = spark.sparkContext.broadcast(Templates(templates, *document_frequencies(files, text, words)))
     rest = without(files, "own_license", "similarity", "license", "license_folder")
     carried = [f for f in rest.schema.fields if f.name != text]
-    schema = StructType([*carried, StructField("own_license", StringType()), StructField("similarity", DoubleType()), StructField("_words", LongType())])
-    lengths = {name: len(_words(t.encode())) for name, t in templates.items()}
+    schema = StructType([*carried, StructField("own_license", StringType()), StructField("similarity", DoubleType()), StructField("_whole", BooleanType())])
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
             found = [shared.value.best(data) for data in utf8(batch.column(text))]
-            new = [pa.array(x, kind) for x, kind in zip(zip(*found), (pa.string(), pa.float64(), pa.int64()))]
+            new = [pa.array(x, kind) for x, kind in zip(zip(*found), (pa.string(), pa.float64(), pa.bool_()))]
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in carried), *new], names=schema.names)
 
     scanned = write_table(rest.mapInArrow(find, schema), output_path(spark, "licenses"))
     folder = F.regexp_replace(F.col(f"`{path}`"), r"[^/]*$", "")
-    notice = F.coalesce(*[F.when(F.col("own_license") == n, F.lit(size)) for n, size in lengths.items()])
-    is_file = F.regexp_replace(F.col(f"`{path}`"), r"^.*/", "").rlike(FILE_NAMES) | (notice >= MOSTLY * F.col("_words"))
+    is_file = F.regexp_replace(F.col(f"`{path}`"), r"^.*/", "").rlike(FILE_NAMES) | F.col("_whole")
     covering = scanned.where("own_license is not null").where(is_file).groupBy(folder.alias("_above")).agg(F.min("own_license").alias("_inherited"))
 
     # The folders above each folder, met with those that have a licence file; the longest is the nearest.

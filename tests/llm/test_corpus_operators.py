@@ -18,7 +18,7 @@ from gavel.llm import mixing
 from gavel.llm.bpe import PairEncoder, encode_and_decode
 from gavel.llm.components import connected_components
 from gavel.llm.language_model import score_texts
-from gavel.llm.licenses import scan_licenses
+from gavel.llm.licenses import common_templates, scan_licenses
 from gavel.llm.near_duplicates import near_duplicate_groups
 from gavel.llm.neighbours import nearest_neighbours
 from gavel.llm.quality import judge_quality
@@ -174,6 +174,20 @@ def test_licenses(spark):
     }
 
 
+def test_every_form_of_a_license_is_found(spark):
+    forms = [(name, text) for name, texts in common_templates().items() for text in texts]
+    rows = [(f"{i}/notice", f"{'word ' * 12000}\n{text}.") for i, (_, text) in enumerate(forms)]
+    rows += [(f"{i}/whole/1", f"Copyright (c) 2020 Somebody\n{text}") for i, (_, text) in enumerate(forms) if len(text.split()) > 100]
+    rows += [(f"{i}/whole/2", "code") for i, (_, text) in enumerate(forms) if len(text.split()) > 100]
+    rows += [("x", "Released under the BSD License."), ("y", "licensed under the GNU General Public License, version 2")]
+    got = {r.path: (r.own_license, r.license) for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got.pop("x") == got.pop("y") == (None, None)
+    assert len([p for p in got if p.endswith("/2")]) == 4
+    for path, found in got.items():
+        name = forms[int(path.split("/")[0])][0]
+        assert found == (None if path.endswith("/2") else name, name), path
+
+
 def test_quality_measures_match_brute_force(spark, texts):
     good = "the cat and the dog of a house in that town was for it " * 1
     rows = [(i, good + " ".join(prose(i, 90)), "en") for i in range(30)]
