@@ -5,103 +5,86 @@ its block i between slot i / w, when the block is released, and slot (i + 1) / w
 Of the released blocks, the one with the earliest deadline goes next. No source is then ever a
 whole block ahead of its share or behind it.
 
-Weights are whole numbers of slots in a cycle, so the schedule of one cycle serves for all of them
-and a block finds its slot by arithmetic. When a source has no blocks left, the others share its
-slots by their weights, and a new cycle starts. All documents stay, each once.
+When a source has no blocks left, the others share its slots by their weights, counted anew from
+there. All documents stay, each once.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from gavel.llm.texts import without
 
-#: Slots in a cycle; a weight is met to one part in so many.
-CYCLE = 2_000
+#: Weights are whole parts of so many, so that releases and deadlines are exact; many numbers divide
+#: it, so that weights like 1/3 or 0.15 are exact too.
+PARTS = 720_720 * 10**6
 #: Documents in a block.
 BLOCK_DOCS = 16
-#: Sources that have a weight of their own, at most; all others are mixed as one.
-MAX_SOURCES = 100
 #: Documents that are numbered in one group.
 NUMBERED = 10_000
 
 
-def whole_weights(weights: dict[str, float]) -> dict[str, int]:
-    """The slots of each source in a cycle: one at least, CYCLE in all."""
-    total = sum(weights.values())
-    exact = {s: w / total * (CYCLE - len(weights)) for s, w in weights.items()}
-    slots = {s: int(x) + 1 for s, x in exact.items()}
-    left = CYCLE - sum(slots.values())
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:left]:
-        slots[s] += 1
-    return slots
-
-
-def cycle(slots: dict[str, int]) -> dict[str, list[int]]:
-    """The slots of a cycle that each source gets, earliest deadline first among released blocks."""
-    waiting = [(0, s, 0) for s in slots]  # release, source, block
-    heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    placed: dict[str, list[int]] = {s: [] for s in slots}
-    for now in range(CYCLE):
-        while waiting and waiting[0][0] <= now:
-            _, s, i = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(i + 1) * CYCLE // slots[s]), s, i))
-        _, s, i = heapq.heappop(ready)
-        placed[s].append(now)
-        if i + 1 < slots[s]:
-            heapq.heappush(waiting, ((i + 1) * CYCLE // slots[s], s, i + 1))
-    return placed
-
-
-def schedule(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple[str, int, int, int, list[int]]]:
-    """Where the blocks of each source go: (source, first block, end block, first slot, slots of a cycle).
-
-    One entry per source for each span in which the same sources take part.
-    """
-    done, start, plan = dict.fromkeys(blocks, 0), 0, []
-    active = {s for s, n in blocks.items() if n}
-    while active:
-        placed = cycle(whole_weights({s: weights[s] for s in active}))
-
-        def slot(s: str, i: int) -> int:
-            return i // len(placed[s]) * CYCLE + placed[s][i % len(placed[s])]
-
-        length = min(slot(s, blocks[s] - done[s] - 1) for s in active) + 1
-        for s in sorted(active):
-            n = length // CYCLE * len(placed[s]) + sum(x < length % CYCLE for x in placed[s])
-            plan.append((s, done[s], done[s] + n, start, placed[s]))
-            done[s] += n
-        start += length
-        active = {s for s in active if done[s] < blocks[s]}
-    return plan
+def schedule(blocks: dict[int, int], weights: dict[int, float]) -> np.ndarray:
+    """The source of each slot, for sources with so many blocks."""
+    total = sum(weights[s] for s in blocks)
+    parts = {s: max(1, round(weights[s] / total * PARTS)) for s in blocks}
+    left, order = {s: n for s, n in blocks.items() if n}, array("i")
+    while len(left) > 1:
+        whole, start = sum(parts[s] for s in left), len(order)
+        waiting = [(0, s, 0) for s in sorted(left)]  # release, source, block
+        ready: list[tuple[int, int, int]] = []
+        placed = dict.fromkeys(left, 0)
+        while True:
+            while waiting and waiting[0][0] <= len(order) - start:
+                _, s, i = heapq.heappop(waiting)
+                heapq.heappush(ready, (-(-(i + 1) * whole // parts[s]), s, i))
+            _, s, i = heapq.heappop(ready)
+            order.append(s)
+            placed[s] = i + 1
+            if i + 1 == left[s]:
+                break
+            heapq.heappush(waiting, ((i + 1) * whole // parts[s], s, i + 1))
+        left = {s: n - placed[s] for s, n in left.items() if n > placed[s]}
+    last = [np.full(n, s, np.int32) for s, n in left.items()]
+    return np.concatenate([np.frombuffer(order, np.int32), *last])
+
+
+def block_slots(order: np.ndarray) -> pa.Table:
+    """The slot of each block of each source: (_own, _block, slot)."""
+    slots = np.argsort(order, kind="stable")
+    own = order[slots]
+    first = np.searchsorted(own, own)
+    return pa.table({"_own": own, "_block": np.arange(len(own)) - first, "slot": slots})
 
 
 def smoothed_weights(docs: DataFrame, source: str = "source", power: float = 0.5) -> dict[str, float]:
-    """A weight for each of the largest sources: its number of documents to a power below 1.
+    """A weight for each source: its number of documents to a power below 1.
 
     Small sources so get more than their share of the documents.
     """
     sizes = docs.where(F.col(f"`{source}`").isNotNull()).groupBy(F.col(f"`{source}`").alias("source")).agg(F.count("*").alias("n"))
-    return {r.source: r.n**power for r in sizes.orderBy(F.desc("n"), "source").limit(MAX_SOURCES - 1).collect()}
+    return {r.source: r.n**power for r in sizes.collect()}
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float], others: float | None = None, doc_id: str = "doc_id", source: str = "source") -> DataFrame:
     """Adds block, slot and position to every row; ordered by position, the documents are mixed.
 
     ``block`` numbers the blocks of a source and ``slot`` all blocks in their order; the last block
-    of a source may be short. ``position`` orders the documents. ``weights`` gives at most
-    MAX_SOURCES - 1 sources a weight above 0. All other sources, and rows without one, are mixed
-    as one source of weight ``others`` (by default the smallest weight).
+    of a source may be short. ``position`` orders the documents. ``weights`` gives
+    sources a weight above 0. All other sources, and rows without one, are mixed as one source of
+    weight ``others`` (by default the smallest weight).
 
     The order within a source follows a hash of the id; rows that repeat an id, or have none, stay
     and lie beside each other. Columns of the same names as the new ones are replaced; an empty
     table gives an empty table.
     """
-    if len(weights) >= MAX_SOURCES or min(weights.values(), default=1) <= 0:
-        raise ValueError(f"weights must be above 0, for at most {MAX_SOURCES - 1} sources")
+    if min(weights.values(), default=1) <= 0:
+        raise ValueError("weights must be above 0")
     spark = docs.sparkSession
     names = sorted(weights)
     group_weights = {i: weights[s] for i, s in enumerate(names)} | {len(names): others or min(weights.values(), default=1)}
@@ -114,7 +97,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], others: float | None
         .withColumn("_hash", F.xxhash64(F.col(f"`{doc_id}`")))
     )
     sizes = {r["_group"]: r.n for r in grouped.groupBy("_group").agg(F.count("*").alias("n")).collect()}
-    plan = schedule({g: -(-n // BLOCK_DOCS) for g, n in sizes.items()}, group_weights)
+    order = schedule({g: -(-n // BLOCK_DOCS) for g, n in sizes.items()}, group_weights)
 
     # Documents are numbered in parts of about NUMBERED, so that no task orders a whole source.
     parts = spark.createDataFrame([(g, -(-n // NUMBERED)) for g, n in sizes.items()], "_group int, _parts long")
@@ -124,14 +107,12 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], others: float | None
     number = F.row_number().over(Window.partitionBy("_group", "_part").orderBy("_hash", F.col(f"`{doc_id}`"))) - 1
     numbered = dealt.withColumn("_number", number).join(offsets, ["_group", "_part"]).withColumn("_number", F.col("_number") + F.col("_before"))
 
-    spans = spark.createDataFrame(plan, "_own int, _first long, _end long, _start long, _slots array<int>")
-    block = F.floor(F.col("_number") / BLOCK_DOCS).cast("long")
-    inside, size = F.col("block") - F.col("_first"), F.size("_slots")
-    slot = F.col("_start") + F.floor(inside / size) * CYCLE + F.get("_slots", F.pmod(inside, size).cast("int"))
+    if not sizes:
+        return rest.select("*", *[F.lit(0).cast("long").alias(c) for c in ("block", "slot", "position")])
+    slots = spark.createDataFrame(block_slots(order))
     return (
-        numbered.withColumn("block", block)
-        .join(F.broadcast(spans), (F.col("_group") == F.col("_own")) & (F.col("block") >= F.col("_first")) & (F.col("block") < F.col("_end")))
-        .withColumn("slot", slot.cast("long"))
+        numbered.withColumn("block", F.floor(F.col("_number") / BLOCK_DOCS).cast("long"))
+        .join(slots, (F.col("_group") == F.col("_own")) & (F.col("block") == F.col("_block")))
         .withColumn("position", F.col("slot") * BLOCK_DOCS + F.pmod("_number", F.lit(BLOCK_DOCS)))
         .select(*[F.col(f"`{c}`") for c in rest.columns], "block", "slot", "position")
     )

@@ -145,11 +145,28 @@ def test_mixing_keeps_every_source_within_a_block(spark):
     assert sorted(r.doc_id for r in mixed) == list(range(len(rows))) and len({r.position for r in mixed}) == len(rows)
     order = {r.slot: r.source if r.source in weights else "others" for r in mixed}
     assert sorted(order) == list(range(len(order)))
-    slots, seen = mixing.whole_weights(weights | {"others": 0.05}), collections.Counter()
-    ends = min(max(r.slot for r in mixed if (r.source if r.source in weights else "others") == s) for s in slots)
+    shares, seen = weights | {"others": 0.05}, collections.Counter()
+    ends = min(max(r.slot for r in mixed if (r.source if r.source in weights else "others") == s) for s in shares)
     for now in range(ends):
         seen[order[now]] += 1
-        assert all(abs(seen[s] - (now + 1) * n / mixing.CYCLE) < 1 for s, n in slots.items())
+        assert all(abs(seen[s] - (now + 1) * w) < 1 for s, w in shares.items())
+
+
+@pytest.mark.parametrize("sources", [20, 150])
+def test_mixing_follows_the_weights_for_long(sources):
+    weights = {s: 1 / (s + 1.3) for s in range(sources)}
+    share = np.array(list(weights.values())) / sum(weights.values())
+    order = mixing.schedule({s: int(20_000 * share[s]) + 1 for s in weights}, weights)
+    ends = min(np.flatnonzero(order == s)[-1] for s in weights)
+    assert ends > 10_000
+    seen = np.cumsum(order[:ends, None] == np.arange(sources), axis=0)
+    assert np.abs(seen - np.arange(1, ends + 1)[:, None] * share).max() < 1
+
+
+def test_every_source_has_its_own_weight(spark):
+    sizes = {f"s{i:03}": i + 1 for i in range(120)}
+    docs = spark.createDataFrame([(s,) for s, n in sizes.items() for _ in range(n)], "source string")
+    assert mixing.smoothed_weights(docs) == {s: n**0.5 for s, n in sizes.items()}
 
 
 def test_licenses(spark):
