@@ -21,8 +21,7 @@ LENGTHS = (3, 4, 5, 6)
 FEATURES = 1 << 20
 #: Labelled documents to learn from, at most; chosen by a hash of their id.
 TRAINING_ROWS = 20_000
-#: N-grams that may carry weight, and the least evidence for each (a likelihood ratio, in nats).
-CHOSEN = 3_000
+#: Least evidence for an n-gram to carry weight (a likelihood ratio, in nats).
 EVIDENCE = 6.0
 STEPS = 400
 PENALTY = 1e-4
@@ -48,7 +47,7 @@ def distinct(data: bytes, known: np.ndarray) -> np.ndarray:
 
 
 def log_count_ratios(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams with the most evidence for either label, sorted, and their log-count ratios."""
+    """The n-grams with enough evidence for either label, sorted, and their log-count ratios."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, FEATURES), np.int32)
@@ -70,8 +69,6 @@ def log_count_ratios(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     top = (
         counts.select("feature", F.log(p / q).alias("ratio"), evidence.alias("evidence"))
         .where(F.col("evidence") >= EVIDENCE)
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(CHOSEN)
         .toArrow()
     )
     features, ratios = top["feature"].to_numpy().astype(np.int64), top["ratio"].to_numpy()

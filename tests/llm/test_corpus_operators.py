@@ -24,7 +24,7 @@ from gavel.llm.neighbours import nearest_neighbours
 from gavel.llm.quality import judge_quality
 from gavel.llm.queries import URL_RULES, tokenizer_json
 from gavel.llm.token_counts import count_tokens
-from gavel.llm.toxicity import score_toxicity
+from gavel.llm.toxicity import log_count_ratios, ngrams, score_toxicity
 from gavel.llm.url_filters import judge_urls
 
 WORDS = [a + b + c for a in "bdfgklmn" for b in "aeiou" for c in ("", "n", "st", "r")]
@@ -257,6 +257,16 @@ def test_toxicity_on_held_out_rows(spark, texts):
     assert sum(a == b for a, b in held) >= 0.95 * len(held)
 
 
+def test_all_ngrams_with_evidence_carry_weight(spark):
+    """Made-up words: each of 400 is in a twentieth of the toxic texts and in no clean one."""
+    words = [f"q{i:03}z{i * 7919 % 1000:03}" for i in range(400)]
+    rows = [(" ".join(words[j] for j in range(i % 20, 400, 20)), 1) for i in range(400)] + [(" ".join(prose(i, 20)), 0) for i in range(400)]
+    chosen = set(log_count_ratios(spark.createDataFrame(rows, "text string, toxic int"))[0].tolist())
+    assert len(chosen) > 3000
+    found = {x for w in words for x in ngrams(w.encode()).tolist()}
+    assert len(found & chosen) > 0.95 * len(found)  # a few share their hash with one of a clean text
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, path string, url string")
     labels, rules = spark.createDataFrame([], "doc_id long, toxic int"), spark.createDataFrame([], "host string, path string, verdict string")
