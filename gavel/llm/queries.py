@@ -12,18 +12,27 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from gavel.llm.bpe import encode_and_decode
+from gavel.llm.fill_in_middle import original_text, rearrange
+from gavel.llm.hot_keys import join_by_key
 from gavel.llm.language_model import score_texts
 from gavel.llm.licenses import scan_licenses
 from gavel.llm.mixing import mix_sources, smoothed_weights
 from gavel.llm.near_duplicates import near_duplicate_groups
 from gavel.llm.neighbours import nearest_neighbours
+from gavel.llm.packing import pack_documents
 from gavel.llm.quality import judge_quality
 from gavel.llm.token_counts import count_tokens
 from gavel.llm.toxicity import score_toxicity
 from gavel.llm.url_filters import judge_urls
+from gavel.llm.vector_codes import codebook_digest, compress_vectors
+from gavel.sources.storage import output_path, write_table
 from gavel.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+#: Tokenizer of training sequences, the id that closes a document in them, and their length.
+SEQUENCE_TOKENIZER = "byte_bpe_50k.json"
+SEQUENCE_END = 1
+SEQUENCE_TOKENS = 2048
 #: Chance from which a document counts as toxic.
 TOXIC_FROM = 0.3
 #: Rules for page addresses: host, path, verdict.
@@ -40,9 +49,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def tokenizer_json(path: str | None = None) -> str:
-    """The content of a tokenizer file, by default TOKENIZER_FILE of the folder TOKENIZER_DIR."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+def tokenizer_json(name: str = TOKENIZER_FILE) -> str:
+    """The content of a tokenizer file in the folder TOKENIZER_DIR."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
@@ -108,3 +117,26 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(~held_out("doc_id", 4))
     scored = score_toxicity(docs, labels).select("doc_id", "score")
     return scored.select("doc_id", held_out("doc_id", 4).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for infilling, with digests of the result and of the text rebuilt from it."""
+    cut = rearrange(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return cut.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"), digest(original_text()).alias("restored_sha256"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all documents in training sequences, with a checksum of each piece's tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    packed = pack_documents(docs, tokenizer_json(SEQUENCE_TOKENIZER), SEQUENCE_END, SEQUENCE_TOKENS)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The short code of each vector and its error, beside the error of all vectors with its label."""
+    coded, books = compress_vectors(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label"))
+    stored = write_table(coded.drop("embedding"), output_path(spark, "vector_codes"))
+    totals = stored.groupBy("label").agg(F.count("*").alias("n"), F.sum("error").alias("label_error"))
+    found = join_by_key(stored, totals, "label")
+    return found.select("vec_id", "code", "error", "label_error", F.lit(codebook_digest(books)).alias("codebooks_sha256"))

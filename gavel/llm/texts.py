@@ -10,10 +10,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, functions as F
 
 #: Bytes of text that a task turns into Python objects at a time.
 SLICE_BYTES = 4_000_000
+#: The column that holds all of a caller's columns while an operator works.
+CARRIED = "row"
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: int | str) -> Iterator[pa.RecordBatch]:
@@ -37,3 +39,19 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     """The rows without columns whose names, in any case, are about to be added."""
     taken = {n.lower() for n in names}
     return df.select(*[df[f"`{c}`"] for c in df.columns if c.lower() not in taken])
+
+
+def carried(df: DataFrame, added: Iterable[str], **own: Column) -> DataFrame:
+    """The caller's columns in one, CARRIED, beside those that an operator works with.
+
+    No name of the caller's then clashes with one of the operator's. Columns whose names, in any
+    case, are among ``added`` are left out.
+    """
+    taken = {n.lower() for n in added}
+    kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in taken]
+    return df.select(F.struct(*kept).alias(CARRIED), *[c.alias(n) for n, c in own.items()])
+
+
+def unpacked(df: DataFrame) -> DataFrame:
+    """The caller's columns by themselves again, before the others."""
+    return df.select(f"{CARRIED}.*", *[c for c in df.columns if c != CARRIED])
