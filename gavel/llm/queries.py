@@ -29,8 +29,9 @@ from gavel.sources.storage import output_path, write_table
 from gavel.sources.tables import table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Tokenizer of training sequences, the id that closes a document in them, and their length.
-SEQUENCE_TOKENIZER = "byte_bpe_50k.json"
+#: Tokenizer of training sequences, its special tokens, the id that closes a document, and the length.
+SEQUENCE_RANKS = "byte_bpe_50k.tiktoken"
+SEQUENCE_SPECIALS = {"<|endoftext|>": 50256}
 SEQUENCE_END = 1
 SEQUENCE_TOKENS = 2048
 #: Chance from which a document counts as toxic.
@@ -55,6 +56,12 @@ def tokenizer_json(name: str = TOKENIZER_FILE) -> str:
         return file.read()
 
 
+def tokenizer_ranks(name: str = SEQUENCE_RANKS) -> bytes:
+    """The content of a file of ranks in the folder TOKENIZER_DIR."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def held_out(doc_id: str, parts: int) -> Column:
     """True for about one in ``parts`` documents, by their id; these are never learnt from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts == 2, F.lit(False))
@@ -129,7 +136,7 @@ def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents in training sequences, with a checksum of each piece's tokens."""
     docs = read_table(spark, data_dir, "documents")
-    packed = pack_documents(docs, tokenizer_json(SEQUENCE_TOKENIZER), SEQUENCE_END, SEQUENCE_TOKENS)
+    packed = pack_documents(docs, tokenizer_ranks(), SEQUENCE_SPECIALS, SEQUENCE_END, SEQUENCE_TOKENS)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

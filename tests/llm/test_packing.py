@@ -4,11 +4,16 @@ import random
 from collections import defaultdict
 
 import numpy as np
+from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
-from gavel.llm.packing import first_fit, pack_documents
-from gavel.llm.queries import SEQUENCE_TOKENIZER, tokenizer_json
+from gavel.llm.packing import WHITE, RankTokenizer, first_fit, pack_documents
+from gavel.llm.queries import SEQUENCE_SPECIALS, tokenizer_json, tokenizer_ranks
 
+RANKS = tokenizer_ranks(), SEQUENCE_SPECIALS
+#: The same vocabulary in another library.
+LIBRARY = Tokenizer.from_str(tokenizer_json("byte_bpe_50k.json"))
+TOKENIZER = RankTokenizer(*RANKS)
 SCHEMA = "doc_id long, text string, piece int, group string, length int"
 
 
@@ -28,10 +33,9 @@ def test_every_token_lies_in_one_sequence(spark):
     texts = [None, "", "one", "a text with <|endoftext|> inside", "long text " * 3000, " \n "]
     texts += [" ".join(random.choices(["alpha", "beta", "Gamma", "naïve", "12,5"], k=random.randint(1, 90))) for _ in range(800)]
     rows = [(i, t, 1, "x", 2) for i, t in enumerate(texts)] + [(None, "no id", 1, None, 2), (7, texts[7], 1, "x", 2)]
-    got = pack_documents(spark.createDataFrame(rows, SCHEMA).repartition(4), tokenizer_json(SEQUENCE_TOKENIZER), 1, length=128).collect()
+    got = pack_documents(spark.createDataFrame(rows, SCHEMA).repartition(4), *RANKS, 1, length=128).collect()
 
-    library = Tokenizer.from_str(tokenizer_json(SEQUENCE_TOKENIZER))
-    pieces = sorted((str(i), at, ids[at : at + 128]) for i, t, *_ in rows for ids in [[*library.encode(t or "", add_special_tokens=False).ids, 1]] for at in range(0, len(ids), 128))
+    pieces = sorted((str(i), at, ids[at : at + 128]) for i, t, *_ in rows for ids in [[*LIBRARY.encode(t or "", add_special_tokens=False).ids, 1]] for at in range(0, len(ids), 128))
     assert sorted((str(r.doc_id), r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in got) == pieces
     assert all(r.length == len(r.ids) // 4 for r in got)
     sequences = defaultdict(list)
@@ -47,6 +51,24 @@ def test_every_token_lies_in_one_sequence(spark):
 
 
 def test_empty_table(spark):
-    got = pack_documents(spark.createDataFrame([], SCHEMA), tokenizer_json(SEQUENCE_TOKENIZER), 1)
+    got = pack_documents(spark.createDataFrame([], SCHEMA), *RANKS, 1)
     assert got.columns == ["doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset"]
     assert got.collect() == []
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.one_of(st.text(max_size=20), st.sampled_from([*WHITE.replace("-", ""), "  ", "\n\n", "\x1c", "\u200b", "<|endoftext|>", "'s", "don't", "12,5", "word"])), max_size=12).map("".join))
+def test_ids_equal_those_of_another_library(text):
+    assert np.frombuffer(TOKENIZER.encode(text), "<u4").tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
+
+
+def test_every_character_is_cut_as_by_another_library():
+    """Each character between words and white space."""
+    texts = [f"a  {chr(i)}  b {chr(i)}c" for i in range(0x110000) if not 0xD800 <= i < 0xE000 and (i < 0x3100 or i % 97 == 0)]
+    plain = LIBRARY.encode_batch(texts, add_special_tokens=False)
+    assert all(np.frombuffer(TOKENIZER.encode(t), "<u4").tolist() == p.ids for t, p in zip(texts, plain))
+
+
+def test_very_long_white_space():
+    text = "one  <|endoftext|>" + " " * 1_500_000 + "two \n" * 3
+    assert np.frombuffer(TOKENIZER.encode(text), "<u4").tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
