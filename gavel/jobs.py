@@ -292,18 +292,18 @@ def _base_forest(spark, data_dir):
     """The 50-tree, depth-5 forest of the sales folder."""
     sales, settings = sales_table(spark, data_dir), pricing.ForestSettings()
 
-    def fit():
+    def fit(_):
         return pricing.TuningResult([(settings.max_depth, settings.num_trees, None)], (), pricing.train_price_forest(sales, settings))
 
-    return pricing.stored_tuning(sales, _shared(spark, "models/price_forest"), fit).model
+    return pricing.stored_tuning(sales, _shared(spark, "models/price_forest"), fit)[0].model
 
 
 def _tuned_forest(spark, data_dir) -> pricing.TuningResult:
     """Grid search of the sales folder with its refit model; repeated only when the files change."""
     sales = sales_table(spark, data_dir)
     return pricing.stored_tuning(
-        sales, _shared(spark, "models/tuned_price_forest"), lambda: pricing.cross_validate_grid(sales)
-    )
+        sales, _shared(spark, "models/tuned_price_forest"), lambda path: pricing.cross_validate_grid(sales, path=path)
+    )[0]
 
 
 def index_categories(spark, data_dir):
@@ -349,6 +349,22 @@ def price_model_job(spark, data_dir):
     return scored.select(*pricing.NUMERIC, *pricing.CATEGORIES, "sellingprice", "prediction")
 
 
+def price_segment_model(spark, data_dir):
+    """Every training sale with its price segment and the one that a forest without it predicts.
+
+    The grid's held-out accuracies are stored as a table, and the best setting's forest, refit on
+    all training sales, is kept for new vehicles.
+    """
+    sales = pricing.with_segment(sales_table(spark, data_dir))
+    result, held_out = pricing.stored_tuning(
+        sales, _shared(spark, "models/price_segments"),
+        lambda path: pricing.cross_validate_grid(sales, pricing.SEGMENT, path=path), pricing.SEGMENT,
+    )
+    accuracies = pricing.grid_metrics(result).withColumnRenamed("avg_rmse", "accuracy")
+    write_table(accuracies, output_path(spark, "price_segment_grid"))
+    return pricing.predicted_segments(pricing.held_out_estimates(spark, held_out, result.best))
+
+
 def score_lot_listings(spark, data_dir):
     """Listed vehicles priced by the tuned model, stored as a table."""
     model = _tuned_forest(spark, data_dir).model
