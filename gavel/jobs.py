@@ -12,8 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gavel.plans import analytics, approximate, feed, listings, prepare, pricing, reports
 from gavel.sources.sales_csv import read_sales_csv, write_sales_csv
-from gavel.sources.storage import VersionedTable, output_path, source_stamp, write_table
-from gavel.sources.tables import feed_table, listings_table, outcomes_table, sales_table
+from gavel.sources.storage import PartedTable, output_path, source_stamp, write_table
+from gavel.sources.tables import (
+    FEED_TABLE, LISTINGS_TABLE, OUTCOMES_TABLE, feed_table, listings_table, outcomes_table, sales_table, stream_pattern,
+)
+from gavel.streaming.feed_stream import (
+    BelowMarketAlertSink, DailyStateSink, FeedStream, LateAuditSink, LatestSalesSink, MakePriceSink,
+)
+from gavel.streaming.lot_status import LotStatusStream
 
 # Name under which the prepared sales snapshot is exposed to ad-hoc SQL.
 SALES_VIEW = "car_prices"
@@ -269,7 +275,7 @@ def _merged_sales(spark, data_dir, base):
     """
     sales = sales_table(spark, data_dir)
     valid, _ = feed.store_feed_ingest(feed_table(spark, data_dir), f"{base}/feed_rows", f"{base}/quarantine")
-    table = VersionedTable(spark, f"{_shared(spark, 'merged_sales')}/{source_stamp(sales)}")
+    table = PartedTable(spark, f"{_shared(spark, 'merged_sales')}/{source_stamp(sales)}")
     return feed.upsert_stored_sales(table, sales, valid)
 
 
@@ -281,6 +287,54 @@ def upsert_feed_sales(spark, data_dir):
     return _merged_sales(spark, data_dir, output_path(spark, "sales_upsert"))
 
 
+# ---------------------------------------------------------------- streams
+
+
+def _feed_stream(spark, data_dir, make_sinks):
+    """Stream all files of the feed table into new tables and return the sinks."""
+    root = output_path(spark, "feed_stream")
+    sinks = make_sinks(f"{root}/tables")
+    FeedStream(stream_pattern(data_dir, FEED_TABLE), f"{root}/checkpoint", sinks).run_available(spark)
+    return sinks
+
+
+def stream_feed_ingest(spark, data_dir):
+    """The latest version of every sale in the result files, read as a stream."""
+    return _feed_stream(spark, data_dir, lambda root: [LatestSalesSink(spark, root)])[0].read()
+
+
+def _rollup(spark, data_dir, kind):
+    def sinks(root):
+        latest = LatestSalesSink(spark, root)
+        return [latest, kind(latest)]
+
+    return _feed_stream(spark, data_dir, sinks)[1].read()
+
+
+def stream_daily_sales_by_state(spark, data_dir):
+    return _rollup(spark, data_dir, DailyStateSink)
+
+
+def stream_running_make_prices(spark, data_dir):
+    return _rollup(spark, data_dir, MakePriceSink)
+
+
+def stream_late_sale_audit(spark, data_dir):
+    return _feed_stream(spark, data_dir, lambda root: [LateAuditSink(spark, root)])[0].read()
+
+
+def stream_below_market_alerts(spark, data_dir):
+    return _feed_stream(spark, data_dir, lambda root: [BelowMarketAlertSink(spark, root)])[0].read()
+
+
+def stream_lot_status(spark, data_dir):
+    """The auction status of every listed lot, from listings and offers read as two streams."""
+    paths = [stream_pattern(data_dir, t) for t in (LISTINGS_TABLE, OUTCOMES_TABLE)]
+    stream = LotStatusStream(spark, *paths, output_path(spark, "lot_status_stream"))
+    stream.run_available()
+    return stream.read()
+
+
 # ---------------------------------------------------------------- price model
 
 

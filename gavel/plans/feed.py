@@ -18,10 +18,12 @@ from gavel.functions.feedline import (
     BLANK, HEADER, REJECTED, VALID, classify_frame, sale_time_ntz, typed_fields,
 )
 from gavel.schema import FEED_KEY_COLUMNS, SALES_COLUMNS
-from gavel.sources.storage import VersionedTable, write_table
+from gavel.sources.storage import PART, PartedTable, write_table
 
 LATE_AFTER_HOURS = 72  # a sale dated more than this before its file arrived is late
 SALE_KEY = ["vin", "saledate"]
+# Sales in a bucket of the stored table, about: one file of moderate size.
+BUCKET_ROWS = 2_000_000
 # Provenance columns kept beside merged feed rows in the stored sales table.
 PROVENANCE = ["_feed_file", "_line_no", "_received_at"]
 
@@ -119,8 +121,18 @@ def with_provenance(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def merge_feed_sales(stored: DataFrame, valid: DataFrame) -> DataFrame:
-    """Upsert valid feed rows into a stored sales table (sixteen columns plus provenance).
+def feed_provenance(valid: DataFrame) -> DataFrame:
+    """Valid feed rows with their provenance, as the stored table keeps them."""
+    return valid.select(
+        *SALES_COLUMNS,
+        F.col("feed_file").alias("_feed_file"),
+        F.col("line_no").alias("_line_no"),
+        F.col("received_at").alias("_received_at"),
+    )
+
+
+def merge_feed_sales(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Upsert feed rows into a stored sales table; both have the sixteen columns plus provenance.
 
     Feed rows and earlier-merged rows compete per (vin, saledate); the version received last
     wins and replaces every stored row with that key. Rows with a NULL vin or saledate are
@@ -128,12 +140,6 @@ def merge_feed_sales(stored: DataFrame, valid: DataFrame) -> DataFrame:
     Snapshot rows without provenance lose only to a feed row with their key. Rows that a join can't
     match, for want of a key or a feed line, stay out of it.
     """
-    incoming = valid.select(
-        *SALES_COLUMNS,
-        F.col("feed_file").alias("_feed_file"),
-        F.col("line_no").alias("_line_no"),
-        F.col("received_at").alias("_received_at"),
-    )
     has_key = F.col("vin").isNotNull() & F.col("saledate").isNotNull()
     merged_before = stored.where(F.col("_received_at").isNotNull() & has_key)
     candidates = incoming.where(has_key).unionByName(merged_before)
@@ -168,12 +174,28 @@ def store_feed_ingest(feed: DataFrame, valid_path: str, quarantine_path: str):
     return valid, rejected
 
 
-def upsert_stored_sales(table: VersionedTable, snapshot: DataFrame, valid: DataFrame) -> DataFrame:
+def key_bucket(buckets: int) -> Column:
+    """The bucket of a stored sale: by its key, else by its feed line, else by all its values."""
+    has_key = F.col("vin").isNotNull() & F.col("saledate").isNotNull()
+    number = F.when(has_key, F.xxhash64(*SALE_KEY)).when(F.col("_received_at").isNotNull(), F.xxhash64("_feed_file", "_line_no")).otherwise(F.xxhash64(*SALES_COLUMNS))
+    return F.pmod(number, F.lit(buckets)).cast("string")
+
+
+def upsert_stored_sales(table: PartedTable, snapshot: DataFrame, valid: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Merge valid feed rows into the stored sales table and return its sixteen columns.
 
-    A table without any version yet starts from the rows of ``snapshot``. Merging the same feed
-    again changes nothing, and a merge that breaks off leaves the table as it was.
+    The table lies in buckets by key, and only those that a feed row falls into are rewritten. A
+    table without any content yet starts from the rows of ``snapshot``, with so many buckets that
+    each has about ``bucket_rows``. Merging the same feed again changes nothing, and a merge that
+    breaks off leaves the table as it was.
     """
-    stored = table.read()
-    merged = merge_feed_sales(with_provenance(snapshot) if stored is None else stored, valid)
-    return table.replace(merged).select(*SALES_COLUMNS)
+    first = with_provenance(snapshot)
+    if table.version() is None:
+        buckets = -(-first.count() // bucket_rows) or 1
+        table.replace(first.withColumn(PART, key_bucket(buckets)), map(str, range(buckets)))
+    bucket = key_bucket(len(table.parts()))
+    incoming = feed_provenance(valid)
+    touched = [r[0] for r in incoming.select(bucket).distinct().collect()]
+    if touched:
+        table.replace(merge_feed_sales(table.read(first.schema, touched), incoming).withColumn(PART, bucket), touched)
+    return table.read(first.schema).select(*SALES_COLUMNS)

@@ -6,7 +6,10 @@ commas, quotes, backslashes and line breaks survive, as do spaces at either end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from gavel.schema import SALES_COLUMNS, SALES_SCHEMA
@@ -24,21 +27,35 @@ def write_sales_csv(sales: DataFrame, path: str) -> None:
     sales.write.options(**_FORMAT, emptyValue='""').csv(path)
 
 
-def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files of the sales table with the declared types.
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under ``path`` in groups that start with the same line. Empty files are left out."""
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("place"))
+    headers = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    # Spark gives the paths as in an address, with %20 for a space.
+    return [[unquote(f) for f in r["files"]] for r in headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).collect()]
 
-    Columns go by the names in the header, in any order, and further columns are left out. A
-    header without one of the sixteen names, files whose headers differ, and a field that doesn't
-    have its column's type are errors.
-    """
-    header = spark.read.options(**_FORMAT, multiLine=True).csv(path).columns
+
+def _read_group(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Files with the same header."""
+    header = spark.read.options(**_FORMAT, multiLine=True).csv(files[0]).columns
     missing = [c for c in SALES_COLUMNS if c not in header]
     if missing:
-        raise ValueError(f"the header of {path} lacks {', '.join(missing)}")
+        raise ValueError(f"the header of {files[0]} lacks {', '.join(missing)}")
     schema = StructType()
     for name in header:
         schema = schema.add(SALES_SCHEMA[name] if name in SALES_COLUMNS else name, None if name in SALES_COLUMNS else "string")
     rows = spark.read.schema(schema).options(
         **_FORMAT, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue=_NO_VALUE, emptyValue=""
     )
-    return rows.csv(path).select(*SALES_COLUMNS)
+    return rows.csv(files).select(*SALES_COLUMNS)
+
+
+def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files of the sales table with the declared types.
+
+    Columns go by the names in each file's header, in any order, and further columns are left out.
+    A header without one of the sixteen names and a field that doesn't have its column's type are
+    errors.
+    """
+    groups = [_read_group(spark, files) for files in _files_by_header(spark, path)]
+    return reduce(DataFrame.unionByName, groups) if groups else spark.createDataFrame([], SALES_SCHEMA)

@@ -10,12 +10,16 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+#: The column that names a row's part of a PartedTable.
+PART = "part"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -65,35 +69,65 @@ def source_stamp(df: DataFrame) -> str:
     return f"{found['n']}-{(found['h'] or 0) & (1 << 64) - 1:016x}"
 
 
-class VersionedTable:
-    """A stored table that is replaced as a whole, and never half.
+class PartedTable:
+    """A stored table in parts, of which a change rewrites only those that it touches.
 
-    Each version has a folder of its own. A one-row entry in the folder ``versions`` names it, and
-    is written when the version is complete: a write that breaks off leaves the last version in
-    place. Old versions stay until their folder is removed by whoever keeps the storage.
+    Rows say in the text column PART which part they belong to. Each change writes the new content of
+    its parts to a folder of its own, and then an entry that lists the folder of every part. The entry
+    is one small file, so a change that breaks off leaves the table as it was, and readers see either
+    all of it or nothing. Replaced parts stay until whoever keeps the storage removes their folders.
     """
 
+    _ENTRY = "part string, folder string, changed boolean"
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def _latest(self):
+    def version(self) -> int | None:
+        """The number of the last change, or None before the first one."""
         try:
-            entries = self.spark.read.schema("version long, folder string").parquet(f"{self.path}/versions")
-            return entries.orderBy(F.desc("version"), "folder").first()
+            files = self.spark.read.schema(self._ENTRY).parquet(f"{self.path}/versions").inputFiles()
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
             return None
-
-    def read(self) -> DataFrame | None:
-        """The latest complete version, or None before the first one."""
-        latest = self._latest()
-        return self.spark.read.parquet(f"{self.path}/{latest['folder']}") if latest else None
-
-    def replace(self, df: DataFrame) -> DataFrame:
-        """Store ``df``, which may read the present version, as the next one and return it."""
-        latest, folder = self._latest(), uuid.uuid4().hex
-        stored = write_table(df, f"{self.path}/{folder}")
-        entry = [(latest["version"] + 1 if latest else 1, folder)]
-        self.spark.createDataFrame(entry, "version long, folder string").coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
-        return stored
+        return max((int(f.split("/version=")[1].split("/")[0]) for f in files), default=None)
+
+    def _entry(self) -> list:
+        version = self.version()
+        return [] if version is None else self.spark.read.schema(self._ENTRY).parquet(f"{self.path}/versions/version={version}").collect()
+
+    def parts(self) -> list[str]:
+        return sorted(e["part"] for e in self._entry())
+
+    def last_changed(self) -> list[str]:
+        """The parts that the last change touched."""
+        return sorted(e["part"] for e in self._entry() if e["changed"])
+
+    def read(self, schema: StructType | str, parts: Iterable[str] | None = None) -> DataFrame:
+        """The rows of some parts, or of all."""
+        wanted = None if parts is None else set(parts)
+        paths = [f"{self.path}/{e['folder']}/{PART}={e['part']}" for e in self._entry() if e["folder"] and (wanted is None or e["part"] in wanted)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def replace(self, df: DataFrame, parts: Iterable[str], version: int | None = None) -> None:
+        """Make the rows of ``df`` the new content of ``parts``, to which they all belong.
+
+        ``df`` may read the present content. ``version`` is the number of this change, one after the
+        last if it isn't given. A second change with the same number is an error, so of two that
+        start from the same content only one succeeds.
+        """
+        before, touched, folder = {e["part"]: e["folder"] for e in self._entry()}, set(parts), uuid.uuid4().hex
+        if version is None:
+            last = self.version()
+            version = 0 if last is None else last + 1
+        df.hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.path}/{folder}")
+        try:
+            filled = {r[0] for r in self.spark.read.schema(f"{PART} string").parquet(f"{self.path}/{folder}").distinct().collect()}
+        except AnalysisException as missing:
+            if missing.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            filled = set()
+        now = before | {p: folder if p in filled else None for p in touched}
+        entry = self.spark.createDataFrame([(p, f, p in touched) for p, f in now.items()], self._ENTRY)
+        entry.coalesce(1).write.mode("error").parquet(f"{self.path}/versions/version={version}")

@@ -23,6 +23,11 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_pattern(data_dir: str, name: str) -> str:
+    """The same location for a stream, which takes a single file only as a pattern."""
+    return f"{table_path(data_dir, name)}*"
+
+
 def read_sales(spark: SparkSession, path: str) -> DataFrame:
     """The sales snapshot."""
     return spark.read.schema(SALES_SCHEMA).parquet(path)

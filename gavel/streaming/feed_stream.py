@@ -5,8 +5,8 @@ Result files land in a folder as Parquet files of raw lines (``feed_file``, ``li
 micro-batch, runs the sinks it was given inside ``foreachBatch``:
 
 ``LatestSalesSink``
-    Valid lines, upserted by (vin, saledate) so the version received last wins, into a table
-    partitioned by sale day; rejected lines go to a quarantine table.
+    Valid lines, upserted by (vin, saledate) so the version received last wins, into a table in
+    parts by sale day; rejected lines go to a quarantine table.
 ``DailyStateSink`` / ``MakePriceSink``
     Roll-ups of the latest-sales table, recomputed for the sale days the batch touched. A
     corrected sale therefore replaces its earlier version in the totals.
@@ -16,13 +16,13 @@ micro-batch, runs the sinks it was given inside ``foreachBatch``:
     An append-only alert per new sale version sold more than 5000 USD below market value.
 
 Exactly-once: the stream's checkpoint records which files each batch read, and a restarted
-query re-runs an unfinished batch with the same files and batch id. Every sink write is
-idempotent for a given batch: tables written per batch are partitioned by ``batch_id`` and
-overwritten partition-wise, and the upsert and roll-ups are functions of the stored state, so a
-re-run batch leaves the same tables behind.
+query re-runs an unfinished batch with the same files and batch id. The tables in parts take each
+batch in one step under its id, and a batch that they have already taken changes nothing. So a batch
+that breaks off anywhere is repeated without losing or doubling a sale. Tables that only grow are
+partitioned by ``batch_id``, and a repeated batch writes its own partition again.
 
-Scale: an upsert rewrites only the sale-day partitions a batch touches. Daily result files carry
-mostly the day's sales plus some late ones, so a batch rewrites a few dozen day partitions, not
+Scale: an upsert rewrites only the sale days a batch touches. Daily result files carry mostly the
+day's sales plus some late ones, so a batch rewrites a few dozen days, not
 the table. The list of touched days is bounded by the calendar, which is why it may be collected.
 """
 
@@ -31,6 +31,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +42,9 @@ from gavel.functions.feedline import sale_time_ntz
 from gavel.plans.feed import SALE_KEY, classify_lines, is_late, quarantined_lines, valid_sales
 from gavel.plans.reports import BELOW_MARKET_GAP
 from gavel.schema import FEED_KEY_COLUMNS, FEED_LINE_SCHEMA, SALES_COLUMNS, SALES_SCHEMA
-from gavel.sources.storage import shared_root
+from gavel.sources.storage import PART, PartedTable
 
-DAY = "sale_day"  # partition column: calendar day of the parsed sale time, NULL if unparsed
+DAY = "sale_day"  # calendar day of the parsed sale time, NULL if unparsed
 BATCH = "batch_id"  # partition column of tables written once per micro-batch
 
 LATEST_COLUMNS = FEED_KEY_COLUMNS + SALES_COLUMNS
@@ -76,19 +77,15 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) ->
     )
 
 
-def _in_days(days: list) -> F.Column:
-    """Filter on the day partition column that also matches the NULL-day partition."""
-    known = [d for d in days if d is not None]
-    cond = F.col(DAY).isin(known) if known else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | F.col(DAY).isNull()
-    return cond
-
-
 def sale_day(saledate="saledate") -> F.Column:
     return F.to_date(parse_sale_timestamp(saledate))
 
 
+def day_part() -> F.Column:
+    """The part of a row's sale day; sales without one share a part."""
+    return F.coalesce(F.col(DAY).cast("string"), F.lit("none"))
+
+
 @dataclass
 class Batch:
     """One micro-batch: its id, its classified lines and the typed valid rows."""
@@ -97,7 +94,6 @@ class Batch:
     batch_id: int
     classified: DataFrame
     valid: DataFrame
-    touched_days: list | None = None  # sale days upserted into the latest-sales table
 
 
 # ---------------------------------------------------------------- sinks
@@ -107,17 +103,17 @@ class Batch:
 class LatestSalesSink:
     """Latest version of every sale, upserted by (vin, saledate); quarantine beside it.
 
-    Within the touched day partitions, stored rows and the batch's valid rows compete per
-    non-NULL (vin, saledate): the greatest (received_at, feed_file, line_no) wins. Rows with a
-    NULL vin or saledate are kept once per feed line. The merged partitions are checkpointed
-    to the shared checkpoint folder before they replace the stored ones.
+    Within the touched days, stored rows and the batch's valid rows compete per non-NULL
+    (vin, saledate): the greatest (received_at, feed_file, line_no) wins. Rows with a NULL vin or
+    saledate are kept once per feed line.
     """
 
+    spark: SparkSession
     root: str
 
     @property
-    def table(self) -> str:
-        return os.path.join(self.root, "latest_sales")
+    def table(self) -> PartedTable:
+        return PartedTable(self.spark, os.path.join(self.root, "latest_sales"))
 
     @property
     def quarantine(self) -> str:
@@ -126,17 +122,11 @@ class LatestSalesSink:
     def __call__(self, batch: Batch) -> None:
         rejected = quarantined_lines(batch.classified).withColumn(BATCH, F.lit(batch.batch_id))
         _overwrite_partitions(rejected, self.quarantine, [BATCH])
-
-        incoming = batch.valid.withColumn(DAY, sale_day())
-        days = [r[0] for r in incoming.select(DAY).distinct().collect()]
-        batch.touched_days = days
-        if not days:
+        if is_taken(self.table, batch):
             return
-        stored = _read_or_none(batch.spark, self.table, LATEST_SCHEMA)
-        candidates = incoming
-        if stored is not None:
-            candidates = stored.where(_in_days(days)).unionByName(incoming)
-
+        incoming = batch.valid.withColumn(DAY, sale_day())
+        days = [r[0] for r in incoming.select(day_part()).distinct().collect()]
+        candidates = self.table.read(LATEST_SCHEMA, days).unionByName(incoming)
         has_key = F.col("vin").isNotNull() & F.col("saledate").isNotNull()
         ordered = ["received_at", "feed_file", "line_no"]
         rest = [c for c in LATEST_SCHEMA.fieldNames() if c not in ordered]
@@ -147,97 +137,84 @@ class LatestSalesSink:
             .select(*[F.col(f"_w.{c}").alias(c) for c in LATEST_SCHEMA.fieldNames()])
         )
         unkeyed = candidates.where(~has_key).dropDuplicates(["feed_file", "line_no"])
-        merged = winners.unionByName(unkeyed).checkpoint(eager=True)
-        _overwrite_partitions(merged, self.table, [DAY])
+        merged = winners.unionByName(unkeyed).withColumn(PART, day_part())
+        self.table.replace(merged, days, batch.batch_id)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        stored = _read_or_none(spark, self.table, LATEST_SCHEMA)
-        if stored is None:
-            return spark.createDataFrame([], LATEST_SCHEMA).select(*LATEST_COLUMNS)
-        return stored.select(*LATEST_COLUMNS)
+    def read(self) -> DataFrame:
+        return self.table.read(LATEST_SCHEMA).select(*LATEST_COLUMNS)
 
-    def read_quarantine(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.quarantine).drop(BATCH)
+    def read_quarantine(self) -> DataFrame:
+        return self.spark.read.parquet(self.quarantine).drop(BATCH)
 
 
-@dataclass
-class DailyStateSink:
-    """Sales count and price total per sale day and state over the latest sales.
+def is_taken(table: PartedTable, batch: Batch) -> bool:
+    """True if the table holds the batch: the query stopped after that, and runs the batch again."""
+    last = table.version()
+    return last is not None and last >= batch.batch_id
 
-    Recomputed for every touched day from the latest-sales table. Rows whose sale time is more
-    than 72 hours before their arrival are left out; groups whose rows are all late are stored
-    with zero sales so that their partition is still rewritten, and hidden on read.
-    """
+
+@dataclass
+class DayRollupSink:
+    """Sums over the latest sales, kept for each sale day and computed anew for the days that a batch touched."""
 
     latest: LatestSalesSink
+    name: str
+    keys: list[str]
+    schema: str
 
     @property
-    def table(self) -> str:
-        return os.path.join(self.latest.root, "daily_sales_by_state")
+    def table(self) -> PartedTable:
+        return PartedTable(self.latest.spark, os.path.join(self.latest.root, self.name))
+
+    def sums(self, rows: DataFrame) -> DataFrame:
+        raise NotImplementedError
 
     def __call__(self, batch: Batch) -> None:
-        days = [d for d in (batch.touched_days or []) if d is not None]
-        if not days:
+        if is_taken(self.table, batch):
             return
-        rows = batch.spark.read.schema(LATEST_SCHEMA).parquet(self.latest.table).where(
-            F.col(DAY).isin(days)
-        )
-        on_time = ~is_late(sale_time_ntz(), F.col("received_at"))
-        priced = on_time & F.col("sellingprice").isNotNull()
-        rollup = rows.groupBy(F.col(DAY).alias("sale_date"), "state").agg(
-            F.count_if(on_time).alias("sales"),
-            F.count_if(priced).alias("priced_sales"),
-            F.sum(F.when(on_time, F.col("sellingprice").cast("long"))).alias("total_price"),
-        )
-        _overwrite_partitions(rollup, self.table, ["sale_date"])
+        days = self.latest.table.last_changed()
+        rollup = self.sums(self.latest.table.read(LATEST_SCHEMA, days))
+        self.table.replace(rollup.withColumn(PART, day_part()), days, batch.batch_id)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return (
-            spark.read.parquet(self.table)
-            .where(F.col("sales") > 0)
-            .select("sale_date", "state", "sales", "priced_sales", "total_price")
-        )
+    def stored(self) -> DataFrame:
+        return self.table.read(self.schema)
 
 
-@dataclass
-class MakePriceSink:
-    """Running sales count and mean selling price per make over the latest sales.
+class DailyStateSink(DayRollupSink):
+    """Sales count and price total per sale day and state over the latest sales.
 
-    Per touched day, partial sums per make are recomputed from the latest-sales table; the
-    running figures are the sums of the partials over all days.
+    Sales whose time is more than 72 hours before their arrival are left out.
     """
 
-    latest: LatestSalesSink
+    def __init__(self, latest: LatestSalesSink):
+        super().__init__(latest, "daily_sales_by_state", [DAY, "state"], f"{DAY} date, state string, sales long, priced_sales long, total_price long")
 
-    @property
-    def table(self) -> str:
-        return os.path.join(self.latest.root, "make_day_prices")
+    def sums(self, rows: DataFrame) -> DataFrame:
+        on_time = rows.where(F.col(DAY).isNotNull() & ~is_late(sale_time_ntz(), F.col("received_at")))
+        return on_time.groupBy(*self.keys).agg(*price_sums())
 
-    def __call__(self, batch: Batch) -> None:
-        days = batch.touched_days or []
-        if not days:
-            return
-        rows = batch.spark.read.schema(LATEST_SCHEMA).parquet(self.latest.table).where(
-            _in_days(days)
-        )
-        partials = rows.groupBy(DAY, "make").agg(
-            F.count(F.lit(1)).alias("sales"),
-            F.count("sellingprice").alias("priced_sales"),
-            F.sum(F.col("sellingprice").cast("long")).alias("total_price"),
-        )
-        _overwrite_partitions(partials, self.table, [DAY])
+    def read(self) -> DataFrame:
+        return self.stored().withColumnRenamed(DAY, "sale_date")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        totals = spark.read.parquet(self.table).groupBy("make").agg(
-            F.sum("sales").alias("sales"),
-            F.sum("priced_sales").alias("priced_sales"),
-            F.sum("total_price").alias("_total"),
-        )
-        avg = F.when(
-            F.col("priced_sales") > 0,
-            F.round(F.col("_total").cast("double") / F.col("priced_sales"), 2),
-        )
-        return totals.select("make", "sales", "priced_sales", avg.alias("avg_price"))
+
+class MakePriceSink(DayRollupSink):
+    """Running sales count and mean selling price per make over the latest sales."""
+
+    def __init__(self, latest: LatestSalesSink):
+        super().__init__(latest, "make_day_prices", [DAY, "make"], f"{DAY} date, make string, sales long, priced_sales long, total_price long")
+
+    def sums(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*price_sums())
+
+    def read(self) -> DataFrame:
+        sums = [F.sum(c).alias(c) for c in ("sales", "priced_sales", "total_price")]
+        avg = F.when(F.col("priced_sales") > 0, F.round(F.col("total_price").cast("double") / F.col("priced_sales"), 2))
+        return self.stored().groupBy("make").agg(*sums).select("make", "sales", "priced_sales", avg.alias("avg_price"))
+
+
+def price_sums() -> list[F.Column]:
+    price = F.col("sellingprice").cast("long")
+    return [F.count(F.lit(1)).alias("sales"), F.count(price).alias("priced_sales"), F.sum(price).alias("total_price")]
 
 
 @dataclass
@@ -248,6 +225,7 @@ class LateAuditSink:
     audit sums the partials, so a file spread over several batches is still counted once.
     """
 
+    spark: SparkSession
     root: str
 
     @property
@@ -264,10 +242,10 @@ class LateAuditSink:
         )
         _overwrite_partitions(partials.withColumn(BATCH, F.lit(batch.batch_id)), self.table, [BATCH])
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        stored = _read_or_none(spark, self.table)
+    def read(self) -> DataFrame:
+        stored = _read_or_none(self.spark, self.table)
         if stored is None:
-            return spark.createDataFrame(
+            return self.spark.createDataFrame(
                 [], "feed_file string, received_at timestamp_ntz, late_lines bigint, "
                 "oldest_sale timestamp"
             )
@@ -293,6 +271,7 @@ class BelowMarketAlertSink:
     touches and only batches before it, so a re-run batch rewrites the same alerts.
     """
 
+    spark: SparkSession
     root: str
     gap: int = BELOW_MARKET_GAP
 
@@ -318,23 +297,23 @@ class BelowMarketAlertSink:
                 sale_day().alias(DAY),
             )
         )
-        days = [r[0] for r in alerts.select(DAY).distinct().collect()]
+        days = [r[0] for r in alerts.select(day_part()).distinct().collect()]
         if not days:
             return
         earlier = _read_or_none(batch.spark, self.table)
         if earlier is not None:
-            earlier = earlier.where(_in_days(days) & (F.col(BATCH) < batch.batch_id))
+            earlier = earlier.where(day_part().isin(days) & (F.col(BATCH) < batch.batch_id))
             match = [alerts[c].eqNullSafe(earlier[c]) for c in ALERT_KEY + [DAY]]
             alerts = alerts.join(earlier, match, "left_anti")
         _overwrite_partitions(
             alerts.withColumn(BATCH, F.lit(batch.batch_id)), self.table, [DAY, BATCH]
         )
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self) -> DataFrame:
         cols = ["vin", "saledate", "seller", "mmr", "sellingprice", "gap", "first_received"]
-        stored = _read_or_none(spark, self.table)
+        stored = _read_or_none(self.spark, self.table)
         if stored is None:
-            return spark.createDataFrame(
+            return self.spark.createDataFrame(
                 [], "vin string, saledate string, seller string, mmr int, sellingprice int, "
                 "gap int, first_received timestamp_ntz"
             )
@@ -348,7 +327,7 @@ class BelowMarketAlertSink:
 class FeedStream:
     """A streaming query over a landing folder of result-file lines.
 
-    ``landing``          folder where result files arrive as Parquet files of raw lines
+    ``landing``          folder where result files arrive as Parquet files of raw lines, or a pattern
     ``checkpoint``       the query's checkpoint folder; keep it to resume after a stop
     ``sinks``            callables run in order on every micro-batch
     ``files_per_batch``  most files read per micro-batch
@@ -363,16 +342,13 @@ class FeedStream:
         return (
             spark.readStream.schema(FEED_LINE_SCHEMA)
             .option("maxFilesPerTrigger", self.files_per_batch)
-            # Result files can be weeks old when a stream starts; never skip them for age.
-            .option("maxFileAge", "3650d")
+            # A file counts however much older it is than the newest.
+            .option("maxFileAge", "36500d")
             .parquet(self.landing)
         )
 
     def _run_batch(self, lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
-        shared_root(spark)  # the upsert checkpoints into the shared folder
-        from pyspark import StorageLevel
-
         classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             batch = Batch(spark, batch_id, classified, valid_sales(classified))

@@ -4,11 +4,13 @@ import tempfile
 from datetime import datetime
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from gavel.plans import analytics, feed
 from gavel.schema import SALES_COLUMNS, SALES_SCHEMA
 from gavel.sources.sales_csv import read_sales_csv, write_sales_csv
-from gavel.sources.storage import VersionedTable
+from gavel.sources.storage import PartedTable
 from tests.helpers import assert_same_rows
 
 
@@ -21,7 +23,7 @@ def rows_of(df):
 
 
 def new_path():
-    return tempfile.mkdtemp(prefix="gavel-stored-") + "/table"
+    return tempfile.mkdtemp(prefix="gavel-stored-") + "/a table"
 
 
 # Texts made up for the test, each hard on a CSV file in another way.
@@ -40,6 +42,9 @@ def test_csv_columns_go_by_name(spark):
     df = spark.createDataFrame(rows, SALES_SCHEMA)
     write_sales_csv(df.select(*reversed(SALES_COLUMNS)), path)
     assert_same_rows(rows_of(read_sales_csv(spark, path)), rows)
+    # Files of one folder may differ in their headers.
+    df.select(F.lit("x").alias("note"), *SALES_COLUMNS).write.mode("append").csv(path, header=True)
+    assert_same_rows(rows_of(read_sales_csv(spark, path)), rows * 2)
     write_sales_csv(df.drop("mmr"), short)
     with pytest.raises(ValueError, match="mmr"):
         read_sales_csv(spark, short)
@@ -55,21 +60,45 @@ def test_merging_a_feed_twice_changes_nothing(spark):
     snapshot = spark.createDataFrame([old, old, repeated, repeated, unkeyed, unkeyed], SALES_SCHEMA)
     first, last, no_key = sale(vin="1", saledate="d", mmr=2), sale(vin="1", saledate="d", mmr=3), sale(vin="1", mmr=4)
     valid = feed_rows(spark, [(1, 2, last), (2, 1, first), (3, 1, no_key), (4, 1, no_key)])
-    table = VersionedTable(spark, new_path())
+    table = PartedTable(spark, new_path())
     expected = [last, repeated, repeated, unkeyed, unkeyed, no_key, no_key]
     for _ in range(2):
-        assert_same_rows(rows_of(feed.upsert_stored_sales(table, snapshot, valid)), expected)
+        assert_same_rows(rows_of(feed.upsert_stored_sales(table, snapshot, valid, bucket_rows=2)), expected)
     # An older version that arrives later in another feed loses.
     assert_same_rows(rows_of(feed.upsert_stored_sales(table, snapshot, feed_rows(spark, [(2, 1, first)]))), expected)
 
 
-def test_a_broken_write_leaves_the_last_version(spark):
-    table = VersionedTable(spark, new_path())
-    assert table.read() is None
-    table.replace(spark.range(3))
+def test_a_small_feed_rewrites_one_bucket(spark):
+    snapshot = spark.createDataFrame([sale(vin=str(i), saledate="d", mmr=i) for i in range(100)], SALES_SCHEMA)
+    table = PartedTable(spark, new_path())
+    feed.upsert_stored_sales(table, snapshot, feed_rows(spark, []), bucket_rows=10)
+    before = set(table.read(feed.with_provenance(snapshot).schema).inputFiles())
+    merged = feed.upsert_stored_sales(table, snapshot, feed_rows(spark, [(1, 1, sale(vin="7", saledate="d", mmr=-1))]))
+    assert len(before) == len(table.parts()) == 10
+    assert len(before & set(merged.inputFiles())) == 9
+    assert sorted(r.mmr for r in merged.collect()) == sorted([*range(7), -1, *range(8, 100)])
+
+
+def test_a_broken_write_leaves_the_last_content(spark):
+    table, schema = PartedTable(spark, new_path()), spark.range(0).schema
+    rows = lambda n, *more: spark.range(n).selectExpr("*", *more, "string(id % 2) part")
+    assert table.version() is None and table.read(schema).count() == 0
+    table.replace(rows(6), "01")
     with pytest.raises(Exception, match="broken on purpose"):
-        table.replace(spark.range(5).selectExpr("if(id = 4, raise_error('broken on purpose'), id) id"))
-    assert table.read().count() == 3
+        table.replace(rows(9).selectExpr("if(id = 8, raise_error('broken on purpose'), id) id", "part"), "01")
+    assert table.read(schema).count() == 6
+    table.replace(rows(0), "1")
+    assert sorted(r.id for r in table.read(schema).collect()) == [0, 2, 4]
+    assert (table.version(), table.parts(), table.last_changed()) == (1, ["0", "1"], ["1"])
+
+
+def test_of_two_changes_to_the_same_content_one_fails(spark):
+    table = PartedTable(spark, new_path())
+    rows = spark.range(3).selectExpr("*", "'a' part")
+    table.replace(rows, "a", version=4)
+    with pytest.raises(AnalysisException):
+        table.replace(rows, "a", version=4)
+    assert table.read(spark.range(0).schema).count() == 3
 
 
 def test_names_get_their_usual_spelling(spark):
