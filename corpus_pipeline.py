@@ -7,13 +7,14 @@ an earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from gavel.llm.bpe import encode_and_decode
 from gavel.llm.mixing import mix_sources, smoothed_weights
 from gavel.llm.near_duplicates import near_duplicate_groups
 from gavel.llm.quality import judge_quality
 from gavel.llm.queries import TOXIC_FROM, read_table, tokenizer_json
+from gavel.llm.texts import CARRIED, carried, unpacked
 from gavel.llm.toxicity import score_toxicity
 from gavel.sources.storage import output_path, write_table
 
@@ -28,25 +29,34 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return score_toxicity(docs, read_table(spark, data_dir, "labels")).where(F.col("score") < TOXIC_FROM).select(docs.columns)
 
 
+def place() -> Column:
+    """The place of a row in the files of a stored table, in the order in which they were written."""
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+    return F.shiftleft(part, 40) + F.col("_metadata.row_index")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, that with the smallest id.
+    """One document of each group of near-duplicates, the first one stored.
 
-    Of rows that repeat an id one stays; rows without an id all stay.
+    Documents are told apart by their place, so different texts that share an id, or have none, all stay.
     """
-    groups = near_duplicate_groups(docs, words=5, percent=80)
-    later = groups.where("doc_id != component_id").select("doc_id").distinct()
-    first = docs.where("doc_id is not null").join(later, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return first.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    rows = carried(docs, [], key=place(), text=F.col("text"))
+    groups = near_duplicate_groups(rows, words=5, percent=80, doc_id="key")
+    later = groups.where("key != component_id").select("key")
+    return unpacked(rows.join(later, "key", "left_anti").select(CARRIED))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, in an order in which every stretch follows the weights of the sources."""
+    """All documents, stored in an order in which every stretch follows the weights of the sources."""
     return mix_sources(docs, smoothed_weights(docs)).orderBy("position").select(docs.columns)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents with their token ids and the text that these decode to."""
-    return encode_and_decode(docs, tokenizer_json())
+    """The documents with their token ids and the text that these decode to.
+
+    ``position`` keeps their order, which readers of the stored table may not see otherwise.
+    """
+    return encode_and_decode(docs.select("*", place().alias("position")), tokenizer_json())
 
 
 STAGES = [

@@ -1,7 +1,7 @@
 """Quality rules for whole documents, in DataFrame functions alone.
 
 Two plain rules come first: too few words, and too many words in repeated passages. Documents that
-pass are compared with their language. Two histograms, of character classes and of common words,
+pass are compared with their language, if its common words are known; others stay. Two histograms, of character classes and of common words,
 are held against the mean histograms of each language by their Jensen-Shannon distance; text whose
 two distances are large together is rejected. Short histograms are too noisy to judge and pass.
 """
@@ -153,8 +153,9 @@ def judge_quality(docs: DataFrame, text: str = "text", language: str = "lang") -
     of them repeated; class_distance and word_distance: distances from the nearest language;
     kept: false if base_failed or if the root mean square of both is over MAX_DISTANCE.
 
-    ``language`` names the column that says which rows a language's reference is made of; the
-    verdict doesn't use it. A null or empty text has no words and fails. Without any reference
+    ``language`` names the column that says which rows a language's reference is made of. A text in
+    a named language without one isn't judged by its distances; one whose language is null is held
+    against all references. A null or empty text has no words and fails. Without any reference
     only the plain rules judge. Repeated rows stay; columns of the same names as the new ones are
     replaced; an empty table gives an empty table.
     """
@@ -175,6 +176,7 @@ def judge_quality(docs: DataFrame, text: str = "text", language: str = "lang") -
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     nearest = lambda kind: F.array_min(F.array(*[distance(_histograms(name)[kind], r[kind]) for name, r in references.items()])) if references else F.lit(None).cast("double")
     both = F.sqrt((F.col("class_distance") ** 2 + F.col("word_distance") ** 2) / 2)
-    far = (F.col("n_words") >= JUDGED_WORDS) & (both > MAX_DISTANCE)
+    comparable = F.coalesce(F.col(f"`{language}`").isin(list(references)), F.lit(True))
+    far = comparable & (F.col("n_words") >= JUDGED_WORDS) & (both > MAX_DISTANCE)
     judged = _with(measured, base_failed=failed, class_distance=nearest(0), word_distance=nearest(1))
     return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).select(*[F.col(f"`{c}`") for c in rest.columns], *added)

@@ -24,6 +24,8 @@ TRAINING_ROWS = 20_000
 #: Least evidence for an n-gram to carry weight (a likelihood ratio, in nats).
 EVIDENCE = 6.0
 STEPS = 400
+#: Training rows whose gradient is worked out at a time.
+PART_ROWS = 1_000
 PENALTY = 1e-4
 
 
@@ -93,17 +95,21 @@ def fit(texts: DataFrame) -> tuple[np.ndarray, float]:
     weights = np.zeros(FEATURES, np.float32)
     if not len(features):
         return weights, bias
-    found = rows["found"].combine_chunks()
-    column = found.flatten().to_numpy()
-    row = np.repeat(np.arange(len(toxic), dtype=np.int32), found.value_lengths().to_numpy())
-    value = ratios[column].astype(np.float32)
+    parts = []  # where each part of the sample starts, and the row and n-gram of each of its entries
+    for start in range(0, len(toxic), PART_ROWS):
+        found = rows["found"].slice(start, PART_ROWS).combine_chunks()
+        parts.append((start, np.repeat(np.arange(len(found), dtype=np.int32), found.value_lengths().to_numpy()), found.flatten().to_numpy()))
     # Adam on the whole sample; it has TRAINING_ROWS rows at most.
     own, mean, square = np.zeros(len(features) + 1), 0.0, 0.0
     own[-1] = bias
     for t in range(1, STEPS + 1):
-        chance = 1 / (1 + np.exp(-np.clip(np.bincount(row, value * own[column], len(toxic)) + own[-1], -30, 30)))
-        error = (chance - toxic) / len(toxic)
-        slope = np.append(np.bincount(column, value * error[row], len(features)) + PENALTY * own[:-1], error.sum())
+        slope, scaled = np.append(PENALTY * own[:-1], 0.0), ratios * own[:-1]
+        for start, row, column in parts:
+            label = toxic[start : start + PART_ROWS]
+            chance = 1 / (1 + np.exp(-np.clip(np.bincount(row, scaled[column], len(label)) + own[-1], -30, 30)))
+            error = (chance - label) / len(toxic)
+            slope[:-1] += ratios * np.bincount(column, error[row], len(features))
+            slope[-1] += error.sum()
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         own -= 0.05 * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.99**t)) + 1e-8)
     weights[features] = own[:-1] * ratios

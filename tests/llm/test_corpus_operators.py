@@ -26,6 +26,7 @@ from gavel.llm.queries import URL_RULES, tokenizer_json
 from gavel.llm.token_counts import count_tokens
 from gavel.llm.toxicity import log_count_ratios, ngrams, score_toxicity
 from gavel.llm.url_filters import judge_urls
+from gavel.sources.storage import output_path, write_table
 
 WORDS = [a + b + c for a in "bdfgklmn" for b in "aeiou" for c in ("", "n", "st", "r")]
 ODD = [None, "", " \t\n", "One", "it's DON'T 12,345", "A <|endoftext|>b <|ENDOFTEXT|>", "İSTANBUL ΣΑΣ é\u0301 \x1c\x85 x", "日本語" * 300, "-" * 3000, "a " * 5000]
@@ -226,6 +227,22 @@ def test_quality_measures_match_brute_force(spark, texts):
     assert not any(kept[100 + i] for i in range(3))
 
 
+def test_texts_in_languages_without_a_reference_stay(spark):
+    """Words of ordinary sentences in random order, made up for the test."""
+    clean = {
+        "it": "Il consiglio comunale ha approvato nuovi alberi per la piazza, e gli abitanti del quartiere li hanno piantati insieme.",
+        "pl": "Rada miasta zatwierdziła dziesięć nowych drzew na placu, a mieszkańcy dzielnicy posadzili je razem przed zimą.",
+        "ru": "Городской совет одобрил десять новых деревьев для площади, и жители района посадили их вместе до зимы.",
+        "ko": "시의회는 광장에 나무 열 그루를 심기로 했고 동네 주민들은 겨울이 오기 전에 모두 함께 심었다.",
+    }
+    rows = [(lang, " ".join(random.Random(7).choices(text.split(), k=90))) for lang, text in clean.items()]
+    rows += [("en", "the cat and the dog of a house in that town was for it " + " ".join(prose(i, 90))) for i in range(30)]
+    rows += [("en", " ".join(w.upper() + "$$%" for w in prose(1, 90)))]
+    judged = judge_quality(spark.createDataFrame(rows, "lang string, text string")).collect()
+    assert {r.lang for r in judged if r.kept} == {"en", *clean}
+    assert not any(r.kept for r in judged if "$$%" in r.text)
+
+
 def test_url_rules_match_brute_force(spark):
     hosts = ["example.com", "WWW.Example.com", "a.b.net", "net", "xnet", "com", "example.com:80", ""]
     urls = [f"http://{h}{p}" for h in hosts for p in ("", "/", "/en", "/en/", "/en/x/y?z=/es/", "/es/#a", "/fr//a")] + [None, "", "no-scheme/en/", "a://b.com/x://net/es/"]
@@ -292,6 +309,26 @@ def test_pipeline_keeps_columns_and_one_of_each_group(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
-    assert result.columns == [*docs.columns, "n_tokens", "ids", "decoded"]
+    assert result.columns == [*docs.columns, "position", "n_tokens", "ids", "decoded"]
     ids = [r.doc_id for r in result.select("doc_id").collect()]
     assert len(ids) == len(set(ids)) and len(ids) > 0.4 * docs.count()
+
+
+def test_places_follow_the_stored_order(spark):
+    import corpus_pipeline
+
+    rows = spark.range(3000).repartition(7).orderBy(F.desc("id"))
+    stored = write_table(rows, output_path(spark, "places"))
+    assert [r.id for r in stored.repartition(5).select("id").collect()] != list(range(2999, -1, -1))
+    assert [r.id for r in stored.select("id", corpus_pipeline.place().alias("p")).repartition(5).orderBy("p").collect()] == list(range(2999, -1, -1))
+
+
+def test_different_texts_that_share_an_id_stay(spark):
+    import corpus_pipeline
+
+    texts = [" ".join(prose(i, 40)) for i in range(3)]
+    rows = [(1, texts[0], "a"), (1, texts[1], "b"), (2, texts[0], "c"), (None, texts[2], "d"), (None, texts[2], "e"), (3, "", "f"), (4, None, "g")]
+    docs = write_table(spark.createDataFrame(rows, "doc_id long, text string, key string"), output_path(spark, "shared_ids"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.text or "" for r in kept.collect()) == sorted([*texts, "", ""])
