@@ -2,8 +2,8 @@
 
 Every stretch of a text is compared with the licence templates by the cosine of their TF-IDF
 vectors, so a header is found wherever it stands. A licence has several templates: short notices, its
-standard header and its full text. A file that is a licence and little else is a licence file.
-It covers its folder and all folders below, down to the next licence file.
+standard header and its full text. A file that is a licence's full text and little else is a licence
+file, and so is one with a name like LICENSE. It covers its folder and all folders below, down to the next licence file.
 """
 
 from __future__ import annotations
@@ -19,12 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
+from gavel.llm.hot_keys import join_by_key
 from gavel.llm.texts import slices, utf8, without
 from gavel.sources.storage import output_path, write_table
 
 #: Short notices and standard headers of common licences.
 NOTICES = {
     "Apache-2.0": [
+        "SPDX-License-Identifier: Apache-2.0",
+        "Licensed under the Apache License 2.0",
         "Licensed under the Apache License, Version 2.0",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. "
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 "
@@ -33,33 +36,51 @@ NOTICES = {
         "See the License for the specific language governing permissions and limitations under the License.",
     ],
     "GPL-3.0": [
+        "SPDX-License-Identifier: GPL-3.0",
+        "SPDX-License-Identifier: GPL-3.0-only",
+        "SPDX-License-Identifier: GPL-3.0-or-later",
         "licensed under the GNU General Public License, version 3",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
         "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ],
     "CC-BY-NC-4.0": [
+        "SPDX-License-Identifier: CC-BY-NC-4.0",
         "Licensed under CC BY-NC 4.0",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     ],
     "MIT": [
+        "SPDX-License-Identifier: MIT",
         "Released under the MIT License",
         "Licensed under the MIT License",
         "Distributed under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
     ],
     "BSD": [
+        "SPDX-License-Identifier: BSD-2-Clause",
+        "SPDX-License-Identifier: BSD-3-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
         "Use of this source code is governed by a BSD-style license",
     ],
     "proprietary": ["All rights reserved"],
 }
 #: Words that tell a licence from others of much the same text; a stretch must have those of its template.
-TELLING = {"Apache-2.0": ["2.0"], "GPL-3.0": ["3", "affero"], "CC-BY-NC-4.0": ["4.0"], "MIT": ["mit"]}
+TELLING = {
+    "Apache-2.0": ["2.0", "apache-2.0"],
+    "GPL-3.0": ["3", "affero", "gpl-3.0", "gpl-3.0-only", "gpl-3.0-or-later"],
+    "CC-BY-NC-4.0": ["4.0", "cc-by-nc-4.0"],
+    "MIT": ["mit"],
+    "BSD": ["bsd-2-clause", "bsd-3-clause"],
+}
+#: What counts only where no other licence is found, and how its notice has to stand: at the end of a sentence.
+RESERVED = "proprietary"
+_RESERVED_NOTICE = re.compile(rb"(?i)all\s+rights\s+reserved\s*(?:[.,;:!\n]|$)")
 #: Licences whose full text is in the folder license_texts.
 FULL_TEXTS = ["Apache-2.0", "GPL-3.0", "MIT", "BSD"]
 #: Least cosine of a stretch of text and a template.
 SIMILAR = 0.85
-#: Share of a text's words in the template from which the text is a licence file, and names that are one.
+#: Words from which a template is a full text, share of a text's words in it from which the text is a
+#: licence file, and names that are one.
+FULL_WORDS = 100
 MOSTLY = 0.5
 FILE_NAMES = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 
@@ -122,6 +143,7 @@ class Templates:
             vector = {w: n * self.weight[w] for w, n in Counter(words).items()}
             telling = {w.encode() for w in TELLING.get(name, [])}.intersection(words)
             self.vectors.append((name, len(words), vector, math.sqrt(sum(x * x for x in vector.values())), telling))
+        self.vectors.sort(key=lambda v: v[0] == RESERVED)
 
     def best(self, text: bytes) -> tuple[str | None, float, bool]:
         """The licence of the most similar template, its cosine, and whether the text is that licence and little else."""
@@ -131,6 +153,8 @@ class Templates:
         present = set(words)
         weights = None
         for template, length, vector, norm, telling in self.vectors:
+            if template == RESERVED and (most >= SIMILAR or not _RESERVED_NOTICE.search(text)):
+                continue
             if not telling <= present or sum(x * x for w, x in vector.items() if w in present) < (SIMILAR * norm) ** 2:
                 continue  # no stretch can be similar
             if weights is None:
@@ -142,11 +166,11 @@ class Templates:
                 times = np.concatenate([[0], np.cumsum([x == w for x in words])])
                 cosines[times[n:] == times[:-n]] = 0
             cosine = float(cosines.max())
-            if cosine >= SIMILAR:
+            if cosine >= SIMILAR and length >= FULL_WORDS:
                 longest[template] = max(length, longest.get(template, 0))
             if cosine > most + 1e-12:
                 name, most = template, min(cosine, 1.0)
-        return (name, most, longest[name] >= MOSTLY * len(words)) if most >= SIMILAR else (None, most, False)
+        return (name, most, longest.get(name, -1) >= MOSTLY * len(words)) if most >= SIMILAR else (None, most, False)
 
 
 def scan_licenses(files: DataFrame, templates: Mapping[str, Sequence[str]] | None = None, path: str = "path", text: str = "text") -> DataFrame:
@@ -154,7 +178,7 @@ def scan_licenses(files: DataFrame, templates: Mapping[str, Sequence[str]] | Non
 
     ``templates`` has the texts by which each licence is known, by default common_templates().
     own_license is the licence whose template a part of the text resembles most, if enough, and
-    similarity its cosine; of equal ones the first template counts. license is own_license or, without one,
+    similarity its cosine; of equal ones the first template counts, and ``proprietary`` only without any other. license is own_license or, without one,
     that of the nearest folder above the file with a licence file; license_folder names that folder. If a
     folder has several licence files, the name that sorts first counts.
 
@@ -182,24 +206,20 @@ def scan_licenses(files: DataFrame, templates: Mapping[str, Sequence[str]] | Non
     covering = scanned.where("own_license is not null").where(is_file).groupBy(folder.alias("_above")).agg(F.min("own_license").alias("_inherited"))
 
     # The folders above each folder, met with those that have a licence file; the longest is the nearest.
-    folders = scanned.where("own_license is null").select(folder.alias("_folder")).where("_folder is not null").distinct()
+    folders = scanned.groupBy(folder.alias("_folder")).agg(F.count("*").alias("n"))
     depth = F.size(F.split("_folder", "/"))
     above = F.transform(F.sequence(F.lit(1), depth), lambda i: F.array_join(F.concat(F.slice(F.split("_folder", "/"), 1, i - 1), F.array(F.lit(""))), "/"))
     nearest = (
-        folders.withColumn("_above", F.explode(F.array_distinct(above)))
+        folders.where("_folder is not null").select("_folder").withColumn("_above", F.explode(F.array_distinct(above)))
         .join(covering, "_above")
         .groupBy("_folder")
         .agg(F.max(F.struct(F.length("_above").alias("n"), F.col("_above").alias("folder"), F.col("_inherited").alias("license"))).alias("_near"))
     )
     own = F.col("own_license").isNotNull()
-    return (
-        scanned.withColumn("_folder", folder)
-        .join(nearest, "_folder", "left")
-        .select(
-            *[F.col(f"`{f.name}`") for f in carried],
-            "own_license",
-            "similarity",
-            F.coalesce("own_license", "_near.license").alias("license"),
-            F.when(~own, F.col("_near.folder")).alias("license_folder"),
-        )
+    return join_by_key(scanned.withColumn("_folder", folder), folders.join(nearest, "_folder", "left"), "_folder").select(
+        *[F.col(f"`{f.name}`") for f in carried],
+        "own_license",
+        "similarity",
+        F.coalesce("own_license", "_near.license").alias("license"),
+        F.when(~own, F.col("_near.folder")).alias("license_folder"),
     )

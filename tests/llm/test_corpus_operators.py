@@ -192,6 +192,22 @@ def test_licenses(spark):
     }
 
 
+def test_reserved_rights_count_last_and_notices_cover_no_folder(spark):
+    """Sentences made up for the test."""
+    texts = {
+        "All rights reserved. Licensed under the Apache License 2.0.": "Apache-2.0",
+        "the court said all rights reserved to the states remain": None,
+        "Copyright 2020 Somebody. All rights reserved": "proprietary",
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "// SPDX-License-Identifier: ISC": None,
+        "Released under the MIT License.": "MIT",
+    }
+    rows = [(f"same/folder/{i}", text) for i, text in enumerate(texts)] + [(f"same/folder/other{i}", "mit isc " * i) for i in range(40)]
+    got = {r.path: r.license for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert [got[f"same/folder/{i}"] for i in range(len(texts))] == list(texts.values())
+    assert len(got) == len(rows) and not any(got[f"same/folder/other{i}"] for i in range(40))
+
+
 def test_every_form_of_a_license_is_found(spark):
     forms = [(name, text) for name, texts in common_templates().items() for text in texts]
     rows = [(f"{i}/notice", f"{'word ' * 12000}\n{text}.") for i, (_, text) in enumerate(forms)]
