@@ -275,7 +275,7 @@ def _merged_sales(spark, data_dir, base):
     """
     sales = sales_table(spark, data_dir)
     valid, _ = feed.store_feed_ingest(feed_table(spark, data_dir), f"{base}/feed_rows", f"{base}/quarantine")
-    table = PartedTable(spark, f"{_shared(spark, 'merged_sales')}/{source_stamp(sales)}")
+    table = PartedTable(spark, f"{_shared(spark, 'sales_by_key')}/{source_stamp(sales)}")
     return feed.upsert_stored_sales(table, sales, valid)
 
 
