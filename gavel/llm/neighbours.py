@@ -4,12 +4,16 @@ A bounded sample of the vectors gives a neighbour graph, which is cut into parts
 with few edges between them. A small neural network learns in which parts the neighbours of a
 vector lie. It deals all vectors into parts, and sends a query to its most probable parts, as many
 as hold most of the probability. The vectors there are compared with the query exactly.
+
+A part that is still large is cut in the same way into parts of its own, by a network learnt from
+its own vectors, and so on. A query so meets about as many vectors in a table of any size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +23,12 @@ from gavel.sources.storage import output_path, write_table
 
 #: Vectors that the parts are learnt from, at most, chosen by a hash of their id.
 SAMPLE = 8_000
-#: Neighbours of a vector in the graph, and most parts.
+#: Neighbours of a vector in the graph, and most parts that are learnt at once.
 GRAPH_NEIGHBOURS = 10
 MAX_PARTS = 128
+#: Vectors from which a part is cut again, and how often at most.
+LARGE_PART = 50_000
+LEVELS = 6
 #: Units of the hidden layer, passes over the sample and their step size.
 HIDDEN, PASSES, STEP = 128, 40, 0.003
 #: Probability that the parts of a query must hold together.
@@ -96,8 +103,21 @@ class Router:
         chance = np.exp(scores - scores.max(axis=1, keepdims=True))
         return hidden, chance / chance.sum(axis=1, keepdims=True)
 
-    def probabilities(self, vectors: np.ndarray) -> np.ndarray:
-        return self._run(vectors)[1]
+    def part(self, vectors: np.ndarray) -> np.ndarray:
+        """The part that each vector is dealt to."""
+        return self._run(_unit(vectors))[1].argmax(axis=1)
+
+    def probed(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """The parts that the neighbours of each vector are searched in."""
+        chance = self._run(_unit(vectors))[1]
+        order = np.argsort(-chance, axis=1)
+        held = np.cumsum(np.take_along_axis(chance, order, axis=1), axis=1)
+        return [o[: 2 + np.searchsorted(h, MASS)] for o, h in zip(order, held)]
+
+
+def part_number(vectors: int) -> int:
+    """The parts that so many vectors are cut into."""
+    return max(1, min(MAX_PARTS, round(math.sqrt(vectors) / 8)))
 
 
 def learn_parts(sample: np.ndarray, parts: int) -> Router:
@@ -120,6 +140,47 @@ def _matrix(column: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
 
 
+def split_large_parts(index: DataFrame, asked: DataFrame, size: int, path: str) -> tuple[DataFrame, DataFrame]:
+    """Cuts parts of more than LARGE_PART vectors again, for the indexed vectors and the queries.
+
+    Both have columns id, v and part. Each part is learnt in a task of its own, from a sample of
+    about SAMPLE vectors at most; its vectors and queries are dealt in blocks that meet its router.
+    """
+
+    def learn(found: pa.Table) -> pa.Table:
+        blocks, n = found["blocks"][0], found["n"][0].as_py()
+        router = pickle.dumps(learn_parts(_matrix(found["v"], size), part_number(n)))
+        return pa.table({"part": [found["part"][0]], "blocks": [blocks], "router": pa.array([router], pa.binary())})
+
+    def inner(parts: Callable[[Router, np.ndarray], Iterable]) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        def deal(there: pa.Table, routers: pa.Table) -> pa.Table:
+            found = parts(pickle.loads(routers["router"][0].as_py()), _matrix(there["v"], size)) if there.num_rows else []
+            first = (there["part"][0].as_py() + 1) * MAX_PARTS if there.num_rows else 0
+            return there.select(["id", "v"]).append_column("parts", pa.array([first + np.atleast_1d(x) for x in found], pa.list_(pa.int64())))
+
+        return deal
+
+    for level in range(LEVELS):
+        large = index.groupBy("part").agg(F.count("*").alias("n")).where(F.col("n") > LARGE_PART)
+        large = write_table(large.withColumn("blocks", F.ceil(F.col("n") / BLOCK_VECTORS)), f"{path}/large{level}")
+        if large.isEmpty():
+            break
+        marked = lambda rows: rows.join(F.broadcast(large), "part", "left")  # a row for each LARGE_PART vectors at most
+        sample = marked(index).where(F.pmod(F.xxhash64("id"), "n") < SAMPLE)
+        routers = write_table(sample.groupBy("part").applyInArrow(learn, "part long, blocks long, router binary"), f"{path}/routers{level}")
+        routers = routers.select("part", "router", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+
+        def cut(rows: DataFrame, parts: Callable, name: str) -> DataFrame:
+            block = F.pmod(F.xxhash64("id", F.lit(level)), "blocks")
+            mine = marked(rows).where("n is not null").select("id", "v", "part", block.alias("block"))
+            dealt = mine.groupBy("part", "block").cogroup(routers.groupBy("part", "block")).applyInArrow(inner(parts), "id long, v array<double>, parts array<long>")
+            rest = marked(rows).where("n is null").select("id", "v", "part")
+            return write_table(rest.unionByName(dealt.select("id", "v", F.explode("parts").alias("part"))), f"{path}/{name}{level}")
+
+        index, asked = cut(index, Router.part, "index"), cut(asked, Router.probed, "queries")
+    return index, asked
+
+
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
     """The k nearest rows of each row where ``queries`` is true: query_id, rank (from 1), vec_id, score.
 
@@ -145,30 +206,27 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 5, vec_id:
     first = F.row_number().over(Window.partitionBy("v").orderBy("id"))
     kept = whole.select("id", "v").distinct().withColumn("n", first).where(F.col("n") <= k + 1).select("id", "v")
     sample = kept.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("v").toArrow()["v"]
-    parts = max(1, min(MAX_PARTS, round(math.sqrt(length.rows if length else 1) / 8)))
-    router = learn_parts(_matrix(sample, size), parts) if len(sample) > 1 else None
+    router = learn_parts(_matrix(sample, size), part_number(length.rows if length else 1)) if len(sample) > 1 else None
     shared = spark.sparkContext.broadcast(router)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 found = _matrix(batch.column("v"), size)
-                chance = shared.value.probabilities(_unit(found)) if shared.value else np.ones((len(found), 1))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chance.argmax(axis=1), pa.int32())], names=["id", "v", "part"])
+                part = shared.value.part(found) if shared.value else np.zeros(len(found))
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(part.astype(np.int64))], names=["id", "v", "part"])
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 found = _matrix(batch.column("v"), size)
-                chance = shared.value.probabilities(_unit(found)) if shared.value else np.ones((len(found), 1))
-                order = np.argsort(-chance, axis=1)
-                held = np.cumsum(np.take_along_axis(chance, order, axis=1), axis=1)
-                probed = [o[: 2 + np.searchsorted(h, MASS)] for o, h in zip(order, held)]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(probed, pa.list_(pa.int32()))], names=["id", "v", "parts"])
-
-    index = write_table(kept.mapInArrow(deal, "id long, v array<double>, part int"), f"{path}/index")
-    asked = whole.where("asks").select("id", "v").distinct().mapInArrow(route, "id long, v array<double>, parts array<int>")
+                probed = shared.value.probed(found) if shared.value else [[0]] * len(found)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(probed, pa.list_(pa.int64()))], names=["id", "v", "parts"])
+
+    index = write_table(kept.mapInArrow(deal, "id long, v array<double>, part long"), f"{path}/index")
+    asked = whole.where("asks").select("id", "v").distinct().mapInArrow(route, "id long, v array<double>, parts array<long>")
     asked = write_table(asked.select("id", "v", F.explode("parts").alias("part")), f"{path}/queries")
+    index, asked = split_large_parts(index, asked, size, path)
 
     def blocks(rows: DataFrame, most: int, name: str) -> DataFrame:
         return rows.groupBy("part").agg(F.ceil(F.count("*") / most).cast("int").alias(name))
