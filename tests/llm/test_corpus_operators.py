@@ -19,7 +19,7 @@ from gavel.llm.bpe import PairEncoder, encode_and_decode
 from gavel.llm.components import connected_components
 from gavel.llm.language_model import score_texts
 from gavel.llm.licenses import common_templates, scan_licenses
-from gavel.llm.near_duplicates import near_duplicate_groups
+from gavel.llm.near_duplicates import equal_parts, near_duplicate_groups
 from gavel.llm.neighbours import nearest_neighbours
 from gavel.llm.quality import judge_quality
 from gavel.llm.queries import URL_RULES, tokenizer_json
@@ -99,6 +99,32 @@ def test_near_duplicates_match_brute_force(spark, words, percent, monkeypatch):
     assert [r.component_id for r in got if r.doc_id is None] == [None]
 
 
+def test_unrelated_texts_are_not_paired(spark, monkeypatch):
+    """Texts that share common phrases only don't become candidates, however many they are."""
+    stored = {}
+    keep = lambda df, path, **options: stored.setdefault(path.rsplit("/", 1)[1], write_table(df, path, **options))
+    monkeypatch.setattr("gavel.llm.near_duplicates.write_table", keep)
+    phrases = [" ".join(prose(1000 + i, 6)) for i in range(3000)]
+    rows = [(i, " ".join(random.Random(i).choices(phrases, k=40))) for i in range(600)]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert all(r.component_id == r.doc_id for r in got)
+    assert stored["met"].count() < len(rows) / 10
+
+
+@pytest.mark.parametrize("percent", [60, 80, 90, 97, 100])
+def test_linked_sets_have_equal_parts(percent):
+    """Sets at the very limit of similarity share as many parts as the smaller claim says."""
+    state = np.random.default_rng(percent)
+    for n in [*range(1, 60), 200, 411, 1500]:
+        for _ in range(5):
+            whole = np.unique(state.integers(-(2**63), 2**63 - 1, n))
+            dropped = state.permutation(n)[: (100 - percent) * n // 100]
+            half = state.integers(0, len(dropped) + 1)
+            a, b = np.delete(whole, dropped[:half]), np.delete(whole, dropped[half:])
+            (x, asked), (y, also) = equal_parts(a, percent), equal_parts(b, percent)
+            assert len(np.intersect1d(x, y)) >= min(asked, also) > 0
+
+
 def test_language_model(spark, texts):
     chained = [(1000 + i, " ".join(w + " " + w + "x" for w in prose(i, 60)), None) for i in range(120)]
     docs = texts.union(spark.createDataFrame(chained, texts.schema))
