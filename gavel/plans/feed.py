@@ -189,13 +189,15 @@ def upsert_stored_sales(table: PartedTable, snapshot: DataFrame, valid: DataFram
     each has about ``bucket_rows``. Merging the same feed again changes nothing, and a merge that
     breaks off leaves the table as it was.
     """
-    first = with_provenance(snapshot)
+    first, incoming = with_provenance(snapshot), feed_provenance(valid)
     if table.version() is None:
+        # The snapshot is merged on its way into the table, not stored first and rewritten then.
         buckets = -(-first.count() // bucket_rows) or 1
-        table.replace(first.withColumn(PART, key_bucket(buckets)), map(str, range(buckets)))
-    bucket = key_bucket(len(table.parts()))
-    incoming = feed_provenance(valid)
-    touched = [r[0] for r in incoming.select(bucket).distinct().collect()]
+        stored, touched = first, [str(b) for b in range(buckets)]
+    else:
+        buckets = len(table.parts())
+        touched = [r[0] for r in incoming.select(key_bucket(buckets)).distinct().collect()]
+        stored = table.read(first.schema, touched)
     if touched:
-        table.replace(merge_feed_sales(table.read(first.schema, touched), incoming).withColumn(PART, bucket), touched)
+        table.replace(merge_feed_sales(stored, incoming).withColumn(PART, key_bucket(buckets)), touched)
     return table.read(first.schema).select(*SALES_COLUMNS)

@@ -68,6 +68,14 @@ def test_merging_a_feed_twice_changes_nothing(spark):
     assert_same_rows(rows_of(feed.upsert_stored_sales(table, snapshot, feed_rows(spark, [(2, 1, first)]))), expected)
 
 
+def test_the_first_merge_stores_the_snapshot_once(spark):
+    snapshot = spark.createDataFrame([sale(vin=str(i), saledate="d", mmr=i) for i in range(20)], SALES_SCHEMA)
+    table = PartedTable(spark, new_path())
+    merged = feed.upsert_stored_sales(table, snapshot, feed_rows(spark, [(1, 1, sale(vin="7", saledate="d", mmr=-1))]), bucket_rows=5)
+    assert sorted(r.mmr for r in merged.collect()) == sorted([*range(7), -1, *range(8, 20)])
+    assert (table.version(), table.parts()) == (0, ["0", "1", "2", "3"])
+
+
 def test_a_small_feed_rewrites_one_bucket(spark):
     snapshot = spark.createDataFrame([sale(vin=str(i), saledate="d", mmr=i) for i in range(100)], SALES_SCHEMA)
     table = PartedTable(spark, new_path())
