@@ -83,8 +83,13 @@ class LotStatusStream:
         changed = changed.where("listed_at is not null").persist()
         try:
             touched = [r[0] for r in changed.select(bucket).distinct().collect()]
-            others = self.table.read(STATUS_SCHEMA, touched).join(changed.select("lot_id"), "lot_id", "left_anti")
-            self.table.replace(changed.unionByName(others).withColumn(PART, bucket), touched, batch_id)
+            lots = changed
+            if last is not None:
+                # A join with the changed lots would work out the whole batch again, as it doesn't find them in the cache.
+                row, before = F.struct(*changed.columns), self.table.read(STATUS_SCHEMA, touched)
+                both = changed.select("lot_id", row.alias("row"), F.lit(1).alias("turn")).union(before.select("lot_id", row, F.lit(0)))
+                lots = both.groupBy("lot_id").agg(F.max_by("row", "turn").alias("row")).select("row.*")
+            self.table.replace(lots.withColumn(PART, bucket), touched, batch_id)
         finally:
             changed.unpersist()
 

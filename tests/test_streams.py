@@ -68,3 +68,14 @@ def test_lot_status_does_not_depend_on_arrival(spark, offers_first):
         (2, "dealer 2", day(1), 0, None, None, None),
         (3, "dealer 3", day(1), 2, day(4), "no-sale", None),
     ]
+
+
+def test_a_batch_writes_few_files_for_each_part(spark):
+    root, day = tempfile.mkdtemp(prefix="gavel-stream-"), datetime(2016, 2, 1)
+    lots = [tuple({"lot_id": lot, "listed_at": day, "seller": "a dealer"}.get(c) for c in LISTING_COLUMNS) for lot in range(500)]
+    arrive(spark.createDataFrame(lots, LISTING_SCHEMA), f"{root}/listings")
+    arrive(spark.createDataFrame([(1, 1, day, "sold", 1, 1)], OUTCOME_SCHEMA), f"{root}/outcomes")
+    stream = LotStatusStream(spark, f"{root}/listings", f"{root}/outcomes", f"{root}/status", buckets=3)
+    stream.run_available()
+    assert stream.read().count() == 500
+    assert len(stream.read().inputFiles()) == 3
