@@ -137,8 +137,8 @@ def merge_feed_sales(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     Feed rows and earlier-merged rows compete per (vin, saledate); the version received last
     wins and replaces every stored row with that key. Rows with a NULL vin or saledate are
     matched by their feed line instead, so merging the same feed twice changes nothing.
-    Snapshot rows without provenance lose only to a feed row with their key. Rows that a join can't
-    match, for want of a key or a feed line, stay out of it.
+    Snapshot rows without provenance lose only to a feed row with their key. They are read once: those
+    without a key go through the join too, which finds no match for them.
     """
     has_key = F.col("vin").isNotNull() & F.col("saledate").isNotNull()
     merged_before = stored.where(F.col("_received_at").isNotNull() & has_key)
@@ -150,12 +150,15 @@ def merge_feed_sales(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .select(*[F.col(f"_w.{c}").alias(c) for c in SALES_COLUMNS + PROVENANCE])
     )
     unkeyed_in = incoming.where(~has_key)
+    # Without a saledate nothing matches, whatever stands for the vin: a hash keeps such rows from meeting in one task.
+    vin = F.when(F.col("saledate").isNull(), F.xxhash64(*SALES_COLUMNS).cast("string")).otherwise(F.col("vin"))
+    won = winners.select(F.col("vin").alias("_vin"), F.col("saledate").alias("_saledate"))
     snapshot = stored.where(F.col("_received_at").isNull())
-    kept = snapshot.where(has_key).join(winners.select(*SALE_KEY), SALE_KEY, "left_anti")
+    kept = snapshot.join(won, (vin == F.col("_vin")) & (F.col("saledate") == F.col("_saledate")), "left_anti")
     kept_unkeyed = stored.where(F.col("_received_at").isNotNull() & ~has_key).join(
         unkeyed_in.select("_feed_file", "_line_no"), ["_feed_file", "_line_no"], "left_anti"
     )
-    parts = [snapshot.where(~has_key), kept_unkeyed, winners, unkeyed_in]
+    parts = [kept_unkeyed, winners, unkeyed_in]
     return reduce(DataFrame.unionByName, [p.select(*SALES_COLUMNS, *PROVENANCE) for p in parts], kept.select(*SALES_COLUMNS, *PROVENANCE))
 
 
@@ -181,18 +184,20 @@ def key_bucket(buckets: int) -> Column:
     return F.pmod(number, F.lit(buckets)).cast("string")
 
 
-def upsert_stored_sales(table: PartedTable, snapshot: DataFrame, valid: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def upsert_stored_sales(
+    table: PartedTable, snapshot: DataFrame, valid: DataFrame, bucket_rows: int = BUCKET_ROWS, snapshot_rows: int | None = None
+) -> DataFrame:
     """Merge valid feed rows into the stored sales table and return its sixteen columns.
 
     The table lies in buckets by key, and only those that a feed row falls into are rewritten. A
     table without any content yet starts from the rows of ``snapshot``, with so many buckets that
-    each has about ``bucket_rows``. Merging the same feed again changes nothing, and a merge that
-    breaks off leaves the table as it was.
+    each has about ``bucket_rows``; they are counted unless ``snapshot_rows`` says how many there are.
+    Merging the same feed again changes nothing, and a merge that breaks off leaves the table as it was.
     """
     first, incoming = with_provenance(snapshot), feed_provenance(valid)
     if table.version() is None:
         # The snapshot is merged on its way into the table, not stored first and rewritten then.
-        buckets = -(-first.count() // bucket_rows) or 1
+        buckets = -(-(first.count() if snapshot_rows is None else snapshot_rows) // bucket_rows) or 1
         stored, touched = first, [str(b) for b in range(buckets)]
     else:
         buckets = len(table.parts())

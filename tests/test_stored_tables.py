@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gavel.plans import analytics, feed
 from gavel.schema import SALES_COLUMNS, SALES_SCHEMA
 from gavel.sources.sales_csv import read_sales_csv, write_sales_csv
-from gavel.sources.storage import PartedTable
+from gavel.sources.storage import PartedTable, source_stamp
 from tests.helpers import assert_same_rows
 
 
@@ -68,6 +68,19 @@ def test_merging_a_feed_twice_changes_nothing(spark):
     assert_same_rows(rows_of(feed.upsert_stored_sales(table, snapshot, feed_rows(spark, [(2, 1, first)]))), expected)
 
 
+def test_a_merge_reads_the_snapshot_once(spark):
+    keyless = [sale(vin="1"), sale(saledate="d"), sale()]
+    path = new_path()
+    spark.createDataFrame([*keyless, *keyless, sale(vin="1", saledate="d"), sale(vin="2", saledate="d")], SALES_SCHEMA).write.parquet(path)
+    snapshot = spark.read.schema(SALES_SCHEMA).parquet(path)
+    won = sale(vin="1", saledate="d", mmr=2)
+    merged = feed.merge_feed_sales(feed.with_provenance(snapshot), feed.feed_provenance(feed_rows(spark, [(1, 1, won)])))
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+    assert_same_rows(rows_of(merged.select(*SALES_COLUMNS)), [*keyless, *keyless, won, sale(vin="2", saledate="d")])
+    assert source_stamp(snapshot, return_rows=True) == (source_stamp(snapshot), 8)
+    assert source_stamp(snapshot.limit(0), return_rows=True) == ("0-0000000000000000", 0)
+
+
 def test_the_first_merge_stores_the_snapshot_once(spark):
     snapshot = spark.createDataFrame([sale(vin=str(i), saledate="d", mmr=i) for i in range(20)], SALES_SCHEMA)
     table = PartedTable(spark, new_path())
@@ -100,6 +113,13 @@ def test_a_broken_write_leaves_the_last_content(spark):
     assert (table.version(), table.parts(), table.last_changed()) == (1, ["0", "1"], ["1"])
 
 
+def test_parts_may_have_spaces_in_their_names(spark):
+    table, schema = PartedTable(spark, new_path()), spark.range(0).schema
+    table.replace(spark.range(4).selectExpr("*", "if(id = 3, 'day é', 'a b') part"), ["a b", "day é", "none"])
+    assert sorted(r.id for r in table.read(schema, ["a b"]).collect()) == [0, 1, 2]
+    assert (table.read(schema).count(), table.read(schema, ["none"]).count()) == (4, 0)
+
+
 def test_of_two_changes_to_the_same_content_one_fails(spark):
     table = PartedTable(spark, new_path())
     rows = spark.range(3).selectExpr("*", "'a' part")
