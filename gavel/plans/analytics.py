vin_resale_history: vehicles sold once are dropped before whole rows are compared

Symptom: 2 million sales (0.05 GB) took 598 MB of shuffle writes and 1,172 MB of reads for 76,865 result rows.
Evidence: all rows were shuffled whole to drop repeated ones, read from there twice, shuffled whole again to find vehicles sold more than once, and that join ran twice because range partitioning samples its input.
Fix: a pass over the VIN column counts rows by hash, and a hash join keeps the rows whose hash occurs again. Only these are compared, parsed and ordered.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 843 -> 445 s, shuffle 6.37 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.73 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 638 -> 168 MB; at 6 GB of input CPU 4239 -> 1252 s, shuffle 35.45 -> 20.36 GB, spill 12.54 -> 0.00 GB, read 3.03 -> 4.38 GB, longest task 78 -> 21 s, peak JVM execution memory of a task 1074 -> 302 MB; with hot keys, at 1 GB of input CPU 865 -> 443 s, shuffle 6.47 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.73 GB, longest task 34 -> 10 s, peak JVM execution memory of a task 638 -> 168 MB.

@@ -71,38 +71,46 @@ def depreciation_by_age(sales: DataFrame) -> DataFrame:
     )
 
 
+def sales_with_repeated_vin(sales: DataFrame) -> DataFrame:
+    """The distinct sales rows whose 17-character VIN, or one with the same hash, occurs in another row.
+
+    A narrow pass counts rows by hash, so whole rows are compared for these vehicles only. The join
+    keeps a task's repeated hashes in memory, which takes far less than sorting its rows would.
+    """
+    rows = sales.select(*SALES_COLUMNS).where(F.length("vin") == VIN_LENGTH)
+    vin_hash = F.xxhash64("vin")
+    repeated = rows.groupBy(vin_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
+    return rows.join(repeated.hint("shuffle_hash"), vin_hash == F.col("_hash"), "left_semi").dropDuplicates()
+
+
 def vin_resale_history(sales: DataFrame, parts: int | None = None) -> DataFrame:
     """Every sale of a vehicle sold more than once, in time order, with its price change.
 
     Identical rows count once. Only 17-character VINs with a parseable sale time are used, so
     placeholder VINs never form one giant group.
 
+    Vehicles with a single row are dropped first, as most have one. Those that get through but have one
+    usable sale, by repeated rows, unreadable dates or a shared hash, are dropped at the end.
+
     A vehicle's sales are never gathered into one task. The rows are range-partitioned by
     (vin, sale order), so a vehicle with very many sales spans several partitions; the sorted
     rows are checkpointed so partition numbers stay fixed. Each partition numbers its own
     rows per vehicle, a small per-(partition, vehicle) summary gives each slice its offset
     and the last price of the slice before it, and the two are joined back.
     """
-    rows = (
-        sales.select(*SALES_COLUMNS)
-        .dropDuplicates()
-        .where(F.length("vin") == VIN_LENGTH)
-        .withColumn("sale_ts", parse_sale_timestamp("saledate"))
-        .where(F.col("sale_ts").isNotNull())
-    )
     order_cols = ["sale_ts", "seller", "sellingprice"] + [
         c for c in SALES_COLUMNS if c not in ("vin", "seller", "sellingprice")
     ]
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    counts = rows.groupBy("vin").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
-    resold = rows.join(counts.select("vin"), "vin", "left_semi")
     spark = sales.sparkSession
     shared_root(spark)  # the checkpoint below needs the session's shared folder
     n_parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sliced = (
-        resold.repartitionByRange(n_parts, F.col("vin"), *order)
+        sales_with_repeated_vin(sales).withColumn("sale_ts", parse_sale_timestamp("saledate"))
+        .repartitionByRange(n_parts, F.col("vin"), *order)
         .withColumn("_pid", F.spark_partition_id())
         .checkpoint(eager=True)
+        .where(F.col("sale_ts").isNotNull())
     )
     local = Window.partitionBy("_pid", "vin").orderBy(*order)
     numbered = sliced.withColumn("_rn", F.row_number().over(local)).withColumn(
@@ -122,7 +130,8 @@ def vin_resale_history(sales: DataFrame, parts: int | None = None) -> DataFrame:
         ).alias("_offset"),
         F.lag("_last").over(earlier).alias("_carried"),
         (F.lag("_pid").over(earlier).isNotNull()).alias("_has_prev"),
-    )
+        F.sum("_cnt").over(Window.partitionBy("vin")).alias("_sales"),
+    ).where(F.col("_sales") >= 2)
     joined = numbered.join(offsets, ["_pid", "vin"])
     prev_price = F.when(F.col("_rn") > 1, F.col("_lag")).when(F.col("_has_prev"), F.col("_carried"))
     return joined.select(

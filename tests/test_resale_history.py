@@ -63,3 +63,20 @@ def test_resale_history_with_a_hot_vehicle(spark, parts):
     if parts > 1:
         spans = got.where(got.vin == HOT).count()
         assert spans == 300
+
+
+def test_vehicles_with_one_usable_sale_have_no_history(spark):
+    # Made-up sales: repeated rows, an unreadable date and a missing VIN leave one vehicle with two sales.
+    row = next(r for r in _rows() if r[6] != HOT)
+    sale = lambda vin, day="06": (*row[:6], vin and f"{vin:0>17}", *row[7:15], f"Tue Jan {day} 2015 10:00:00")
+    rows = [sale("once"), sale("copied"), sale("copied"), sale("dated"), sale("dated", "99"), sale(None), sale(None, "07"), sale("sold"), sale("sold", "07")]
+    sales = spark.createDataFrame(rows, SALES_SCHEMA)
+    assert [r.sale_no for r in analytics.vin_resale_history(sales).orderBy("sale_no").collect()] == [1, 2]
+    assert analytics.vin_resale_history(sales.limit(0)).count() == 0
+
+
+def test_only_rows_with_a_repeated_vin_are_compared(spark):
+    repeated = analytics.sales_with_repeated_vin(spark.createDataFrame(_rows(), SALES_SCHEMA))
+    plan = repeated._jdf.queryExecution().optimizedPlan().toString()
+    # One aggregate counts hashes below the join, the other compares the rows that come out of it.
+    assert plan.startswith("Aggregate") and plan.count("Aggregate") == 2 and "Join LeftSemi" in plan
