load_sales_csv: only the first line of each CSV file is read to find its header

Symptom: loading 2 million sales from CSV read 6,000,009 rows: once from the table, twice from the CSV files.
Evidence: to group files by header, one query read every line of every file (329 MB) and kept the first ones.
Fix: the first lines come straight from the storage, through Hadoop's file system, so any path and compression that Spark can read still works.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 382 -> 315 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.24 -> 3.87 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 336 -> 0 MB; at 6 GB of input CPU 1447 -> 1316 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 43.21 -> 23.12 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 336 -> 0 MB; with hot keys, at 1 GB of input CPU 398 -> 330 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.37 -> 3.94 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 336 -> 0 MB.

@@ -6,10 +6,12 @@ commas, quotes, backslashes and line breaks survive, as do spaces at either end.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gavel.schema import SALES_COLUMNS, SALES_SCHEMA
@@ -27,12 +29,32 @@ def write_sales_csv(sales: DataFrame, path: str) -> None:
     sales.write.options(**_FORMAT, emptyValue='""').csv(path)
 
 
+def _first_line(spark: SparkSession, file: str) -> str | None:
+    """The first line of a text file, or None if it is empty.
+
+    It comes straight from the storage, as a Spark query would start a job for each file or read all lines.
+    """
+    jvm, settings = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    place = jvm.org.apache.hadoop.fs.Path(file)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings).getCodec(place)
+    stream = place.getFileSystem(settings).open(place)
+    try:
+        plain = codec.createInputStream(stream) if codec else stream
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(plain, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     """The files under ``path`` in groups that start with the same line. Empty files are left out."""
-    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("place"))
-    headers = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
     # Spark gives the paths as in an address, with %20 for a space.
-    return [[unquote(f) for f in r["files"]] for r in headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).collect()]
+    files = sorted(unquote(f) for f in spark.read.text(path).inputFiles())
+    groups = defaultdict(list)
+    with ThreadPoolExecutor() as pool:
+        for file, header in zip(files, pool.map(lambda f: _first_line(spark, f), files)):
+            if header is not None:
+                groups[header].append(file)
+    return list(groups.values())
 
 
 def _read_group(spark: SparkSession, files: list[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gavel.plans import analytics, feed
 from gavel.schema import SALES_COLUMNS, SALES_SCHEMA
-from gavel.sources.sales_csv import read_sales_csv, write_sales_csv
+from gavel.sources.sales_csv import _files_by_header, read_sales_csv, write_sales_csv
 from gavel.sources.storage import PartedTable, source_stamp
 from tests.helpers import assert_same_rows
 
@@ -50,6 +50,19 @@ def test_csv_columns_go_by_name(spark):
         read_sales_csv(spark, short)
 
 
+def test_csv_headers_are_found_without_a_job(spark):
+    path, df = new_path(), spark.createDataFrame([sale(make="Kia", mmr=5), sale(model="one\nline")], SALES_SCHEMA)
+    write_sales_csv(df.repartition(2), path)
+    df.select(*reversed(SALES_COLUMNS)).write.mode("append").csv(path, header=True, compression="gzip", escape='"')
+    open(f"{path}/empty.csv", "w").close()
+    spark.sparkContext.setJobGroup("headers", "the first lines of CSV files")
+    groups = _files_by_header(spark, path)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(groups) == 2 and not any("empty" in f for g in groups for f in g)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("headers")) == 0
+    assert_same_rows(rows_of(read_sales_csv(spark, path)), rows_of(df) * 2)
+
+
 def feed_rows(spark, rows):
     schema = "feed_file string, line_no long, received_at timestamp_ntz, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SALES_SCHEMA)
     return spark.createDataFrame([("f", n, datetime(2016, 1, day), *r) for n, day, r in rows], schema)
